@@ -34,3 +34,34 @@ def parse_results(results: DataFrame) -> DataFrame:
         F.col("link.url").alias("url"),
         F.col("link.title").alias("title"),
     )
+
+
+# Reference SQL (DuckDB).
+
+
+def rendered_results_sql(ranked_sql: str) -> str:
+    """One document per user of the ranked rows given by ``ranked_sql``."""
+    return f"""
+SELECT user_id,
+       to_json(struct_pack(reclinks := list(struct_pack(url := url, title := title) ORDER BY position)))::VARCHAR
+           AS result_json
+FROM ({ranked_sql}) GROUP BY user_id
+"""
+
+
+def parsed_results_sql(results_sql: str) -> str:
+    """One row per listed link of the documents given by ``results_sql``."""
+    return f"""
+SELECT user_id, position::INTEGER AS position, link.url AS url, link.title AS title FROM (
+    SELECT user_id, unnest(range(1, len(links) + 1)) AS position, unnest(links) AS link
+    FROM (
+        SELECT user_id,
+               from_json(result_json, '{{"reclinks": [{{"url": "VARCHAR", "title": "VARCHAR"}}]}}').reclinks
+                   AS links
+        FROM ({results_sql})
+    )
+)
+"""
+
+
+PARSED_STORED_RESULTS_SQL = parsed_results_sql("SELECT user_id, result_json FROM stored_results")

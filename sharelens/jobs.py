@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from sharelens.config import RecommenderConfig
 from sharelens.functions.results_json import parse_results as parse_result_docs
 from sharelens.functions.results_json import render_results as render_docs
-from sharelens.operators import ids, log_audit, results, scoring, shares, sketches
+from sharelens.functions import results_json
+from sharelens.operators import ids, log_audit, ranking, results, scoring, shares, sketches
 from sharelens.operators.model import factor_table, train_factors
 from sharelens.operators.ranking import scale_signals as scale
 from sharelens.plans import evaluation
@@ -425,3 +426,43 @@ def reset_store(spark: SparkSession, tables_dir: str) -> DataFrame:
         [(name, before[name], after[name]) for name in ("share_log", "results")],
         "table_name string, rows_before bigint, rows_after bigint",
     )
+
+
+# -- reference SQL (DuckDB) of the jobs above, over the input tables registered
+# under their names; the tests compare each job with its statement.
+
+CURRENT_SHARES_SQL = shares.CURRENT_SHARES_SQL
+LINK_STATS_SQL = shares.LINK_STATS_SQL
+TOP_K_SQL = scoring.TOP_K_SQL
+_TOP_WITH_LINKS_SQL = ranking.enriched_predictions_sql(TOP_K_SQL, LINK_STATS_SQL)
+ENRICHED_PREDICTIONS_SQL = f"""
+SELECT user_id, url, title, latest_shared, shared_times, rating FROM ({_TOP_WITH_LINKS_SQL})
+"""
+_SCALED_SQL = ranking.scaled_signals_sql(_TOP_WITH_LINKS_SQL)
+SCALED_SIGNALS_SQL = f"""
+SELECT user_id, url, rating_scaled, freshness_scaled, popularity_scaled FROM ({_SCALED_SQL})
+"""
+RERANKED_SQL = ranking.reranked_sql(_SCALED_SQL)
+RERANKED_CONTINUOUS_SQL = ranking.reranked_sql(ranking.scaled_signals_sql(_TOP_WITH_LINKS_SQL, "continuous"))
+RERANKED_BY_INDEX_SQL = ranking.reranked_sql(
+    ranking.scaled_signals_sql(_TOP_WITH_LINKS_SQL, "integer", "index")
+)
+RENDERED_RESULTS_SQL = results_json.rendered_results_sql(RERANKED_SQL)
+RENDERED_CONTINUOUS_RESULTS_SQL = results_json.rendered_results_sql(RERANKED_CONTINUOUS_SQL)
+UPSERTED_RESULTS_SQL = results.upserted_results_sql(RENDERED_RESULTS_SQL, "keep")
+UPSERTED_RESULTS_DROP_SQL = results.upserted_results_sql(RENDERED_RESULTS_SQL, "drop")
+SERVED_AFTER_REFRESH_SQL = results.looked_up_results_sql(UPSERTED_RESULTS_SQL)
+RESULT_CHANGES_SQL = results.result_changes_sql(RENDERED_RESULTS_SQL)
+KEPT_STALE_USERS_SQL = results.kept_stale_users_sql(RENDERED_RESULTS_SQL)
+RECOMMENDED_FOR_ASKING_USERS_SQL = f"""
+SELECT * FROM ({RERANKED_SQL}) WHERE user_id IN (SELECT user_id FROM result_lookups WHERE user_id IS NOT NULL)
+"""
+RESULTS_FROM_REQUESTS_SQL = f"""
+WITH share_log AS ({ingest.INGESTED_ROWS_SQL})
+SELECT * FROM ({RENDERED_RESULTS_SQL})
+"""
+RESET_COUNTS_SQL = """
+SELECT 'share_log' AS table_name, count(*) AS rows_before, 0::BIGINT AS rows_after FROM share_log
+UNION ALL
+SELECT 'results', count(*), 0::BIGINT FROM stored_results
+"""

@@ -60,3 +60,13 @@ def id_dictionaries(users: DataFrame, urls: DataFrame) -> DataFrame:
     return users.select(F.lit("user").alias("kind"), F.col("user_id").alias("key"), F.col("uid").alias("id")).unionByName(
         urls.select(F.lit("url").alias("kind"), F.col("url").alias("key"), F.col("iid").alias("id"))
     )
+
+
+# Reference SQL (DuckDB) over the input tables registered under their names.
+
+ID_DICTIONARIES_SQL = """
+SELECT 'user' AS kind, user_id AS key, (row_number() OVER (ORDER BY user_id) - 1)::INTEGER AS id
+FROM (SELECT DISTINCT user_id FROM share_log)
+UNION ALL
+SELECT 'url', url, (row_number() OVER (ORDER BY url) - 1)::INTEGER FROM (SELECT DISTINCT url FROM share_log)
+"""

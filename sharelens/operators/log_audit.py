@@ -55,3 +55,26 @@ def reshared_pairs(share_log: DataFrame) -> DataFrame:
         )
         .where(F.col("writes") >= 2)
     )
+
+
+# Reference SQL (DuckDB) over the input tables registered under their names.
+
+DUPLICATE_LOG_ROWS_SQL = """
+SELECT request_id, pos, count(*) AS copies FROM share_log GROUP BY request_id, pos HAVING count(*) >= 2
+"""
+
+LATE_LOG_ROWS_SQL = """
+WITH writes AS (SELECT DISTINCT user_id, url, shared_at, request_id, pos FROM share_log),
+marked AS (
+    SELECT *, max(shared_at) OVER (PARTITION BY user_id, url ORDER BY request_id, pos
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer_shared_at
+    FROM writes
+)
+SELECT request_id, pos, user_id, url, shared_at, newer_shared_at FROM marked WHERE newer_shared_at > shared_at
+"""
+
+RESHARED_PAIRS_SQL = """
+WITH writes AS (SELECT DISTINCT user_id, url, shared_at, request_id, pos FROM share_log)
+SELECT user_id, url, count(*) AS writes, min(shared_at) AS first_shared, max(shared_at) AS last_shared
+FROM writes GROUP BY user_id, url HAVING count(*) >= 2
+"""

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 from sharelens.config import RecommenderConfig
 
-_USER = Window.partitionBy("user_id")
-
-
 def enrich_predictions(top: DataFrame, links: DataFrame) -> DataFrame:
     """Add each recommended link's title, freshness and popularity to its rating."""
     return top.join(links, "url", "inner").select(
@@ -36,8 +33,9 @@ def _interest(config: RecommenderConfig) -> Column:
 
 
 def _add_delta_range(df: DataFrame, name: str, x: Column) -> DataFrame:
-    low = F.min(x).over(_USER)
-    spread = F.max(x).over(_USER) - low
+    user = Window.partitionBy("user_id")
+    low = F.min(x).over(user)
+    spread = F.max(x).over(user) - low
     return df.withColumn(f"{name}_d", x - low).withColumn(
         f"{name}_r", F.when(spread == 0, F.lit(1)).otherwise(spread)
     )
@@ -86,3 +84,49 @@ def rerank(recs: DataFrame, config: RecommenderConfig = RecommenderConfig()) ->
         .withColumn("position", F.row_number().over(order))
         .select("user_id", "position", "url", "title", "rating", "score")
     )
+
+
+# Reference SQL (DuckDB) over the input tables registered under their names:
+# the top 20 with link statistics, the scaled signals, and the reranked rows.
+
+
+def enriched_predictions_sql(top_k_sql: str, link_stats_sql: str) -> str:
+    return f"""
+SELECT t.user_id, t.url, l.title, l.latest_shared, l.shared_times, t.rating, t.rank
+FROM ({top_k_sql}) t JOIN ({link_stats_sql}) l ON l.url = t.url
+"""
+
+
+def scaled_signals_sql(enriched_sql: str, scaling: str = "integer", interest: str = "rating") -> str:
+    """Per-user scaled interest, freshness and popularity, as :func:`scale_signals` computes them."""
+    x = "rating" if interest == "rating" else "(-rank)::DOUBLE"
+    div = "//" if scaling == "integer" else "/"
+
+    def delta(v: str) -> str:
+        return f"({v} - min({v}) OVER w)"
+
+    def spread(v: str) -> str:
+        return f"(CASE WHEN max({v}) OVER w - min({v}) OVER w = 0 THEN 1 ELSE max({v}) OVER w - min({v}) OVER w END)"
+
+    return f"""
+SELECT *,
+       {delta(x)}::DOUBLE / {spread(x)}::DOUBLE AS rating_scaled,
+       ({delta("latest_shared")} {div} {spread("latest_shared")})::DOUBLE AS freshness_scaled,
+       ({delta("shared_times")} {div} {spread("shared_times")})::DOUBLE AS popularity_scaled
+FROM ({enriched_sql})
+WINDOW w AS (PARTITION BY user_id)
+"""
+
+
+def reranked_sql(scaled_sql: str) -> str:
+    """Rows of :func:`rerank` from the scaled signals."""
+    return f"""
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, rating DESC, url ASC)::INTEGER
+           AS position,
+       url, title, rating, score
+FROM (
+    SELECT *, rating_scaled * 0.6::DOUBLE + freshness_scaled * 0.25::DOUBLE + popularity_scaled * 0.15::DOUBLE
+        AS score
+    FROM ({scaled_sql})
+)
+"""

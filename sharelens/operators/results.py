@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sharelens.functions.results_json import parse_results
+from sharelens.functions.results_json import PARSED_STORED_RESULTS_SQL, parse_results, parsed_results_sql
 
 EMPTY_RESULT = "{}"
 
@@ -95,3 +95,62 @@ def kept_stale_users(
         .otherwise("no_candidate")
         .alias("reason"),
     )
+
+
+# Reference SQL (DuckDB) over the input tables registered under their names.
+# ``new_sql`` gives a run's new documents (user_id, result_json).
+
+
+def upserted_results_sql(new_sql: str, stale: str = "keep") -> str:
+    if stale == "drop":
+        return f"SELECT user_id, result_json FROM ({new_sql})"
+    return f"""
+SELECT user_id, result_json FROM ({new_sql})
+UNION ALL
+SELECT user_id, result_json FROM stored_results WHERE user_id NOT IN (SELECT user_id FROM ({new_sql}))
+"""
+
+
+def looked_up_results_sql(results_sql: str) -> str:
+    return f"""
+SELECT k.lookup_id, k.user_id, coalesce(r.result_json, '{{}}') AS result_json
+FROM result_lookups k LEFT JOIN ({results_sql}) r ON r.user_id = k.user_id
+"""
+
+
+LOOKED_UP_STORED_RESULTS_SQL = looked_up_results_sql("SELECT user_id, result_json FROM stored_results")
+
+LOOKUP_MISSES_SQL = """
+SELECT user_id, count(*) AS lookups FROM result_lookups
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM stored_results)
+GROUP BY user_id
+"""
+
+STALE_RESULTS_SQL = f"""
+SELECT p.user_id, p.position, p.url FROM ({PARSED_STORED_RESULTS_SQL}) p
+WHERE EXISTS (SELECT 1 FROM share_log s WHERE s.user_id = p.user_id AND s.url = p.url)
+"""
+
+
+def result_changes_sql(new_sql: str) -> str:
+    new_links = parsed_results_sql(new_sql)
+    old_links = parsed_results_sql(
+        f"SELECT user_id, result_json FROM stored_results WHERE user_id IN (SELECT user_id FROM ({new_sql}))"
+    )
+    return f"""
+SELECT coalesce(n.user_id, o.user_id) AS user_id, coalesce(n.url, o.url) AS url,
+       CASE WHEN n.url IS NOT NULL AND o.url IS NOT NULL THEN 'kept'
+            WHEN n.url IS NOT NULL THEN 'added' ELSE 'removed' END AS change
+FROM (SELECT DISTINCT user_id, url FROM ({new_links})) n
+FULL OUTER JOIN (SELECT DISTINCT user_id, url FROM ({old_links})) o ON n.user_id = o.user_id AND n.url = o.url
+"""
+
+
+def kept_stale_users_sql(new_sql: str) -> str:
+    return f"""
+SELECT user_id,
+       CASE WHEN user_id NOT IN (SELECT user_id FROM share_log) THEN 'never_shared'
+            WHEN user_id NOT IN (SELECT user_id FROM user_vectors) THEN 'no_vector'
+            ELSE 'no_candidate' END AS reason
+FROM stored_results WHERE user_id NOT IN (SELECT user_id FROM ({new_sql}))
+"""

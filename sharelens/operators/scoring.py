@@ -350,3 +350,59 @@ def factor_coverage(share_log: DataFrame, user_vectors: DataFrame, link_vectors:
         )
 
     return coverage("user", "user_id", user_vectors).unionByName(coverage("url", "url", link_vectors))
+
+
+# Reference SQL (DuckDB) over the input tables registered under their names.
+# It builds the pairs as a plain cross product, which is only fit for checking
+# small inputs.
+
+ALL_PAIRS_SQL = """
+SELECT u.user_id, l.url FROM (SELECT DISTINCT user_id FROM share_log) u, (SELECT DISTINCT url FROM share_log) l
+"""
+
+UNSEEN_CANDIDATES_SQL = f"""
+SELECT p.user_id, p.url FROM ({ALL_PAIRS_SQL}) p
+WHERE NOT EXISTS (SELECT 1 FROM share_log s WHERE s.user_id = p.user_id AND s.url = p.url)
+"""
+
+SCORED_PAIRS_SQL = f"""
+SELECT c.user_id, c.url, list_dot_product(uv.features::DOUBLE[], lv.features::DOUBLE[]) AS rating
+FROM ({UNSEEN_CANDIDATES_SQL}) c
+JOIN user_vectors uv ON uv.user_id = c.user_id
+JOIN link_vectors lv ON lv.url = c.url
+"""
+
+NONNEGATIVE_PREDICTIONS_SQL = f"""
+SELECT * FROM ({SCORED_PAIRS_SQL}) WHERE rating >= 0 AND NOT isnan(rating)
+"""
+
+TOP_K_SQL = f"""
+SELECT user_id, url, rating, rank::INTEGER AS rank FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rating DESC, url ASC) AS rank
+    FROM ({NONNEGATIVE_PREDICTIONS_SQL})
+) WHERE rank <= 20
+"""
+
+CANDIDATE_COUNTS_SQL = """
+WITH urls AS (SELECT DISTINCT url FROM share_log),
+totals AS (
+    SELECT count(*) AS n, count(*) FILTER (WHERE url IN (SELECT url FROM link_vectors)) AS n_vec FROM urls
+),
+own AS (
+    SELECT user_id, count(*) AS own, count(*) FILTER (WHERE url IN (SELECT url FROM link_vectors)) AS own_vec
+    FROM (SELECT DISTINCT user_id, url FROM share_log) GROUP BY user_id
+)
+SELECT own.user_id, totals.n - own.own AS candidates,
+       CASE WHEN own.user_id IN (SELECT user_id FROM user_vectors) THEN totals.n_vec - own.own_vec ELSE 0 END
+           AS scorable
+FROM own, totals
+"""
+
+FACTOR_COVERAGE_SQL = """
+SELECT 'user' AS kind, count(*) AS keys, count(*) FILTER (WHERE user_id IN (SELECT user_id FROM user_vectors))
+    AS with_vector
+FROM (SELECT DISTINCT user_id FROM share_log)
+UNION ALL
+SELECT 'url', count(*), count(*) FILTER (WHERE url IN (SELECT url FROM link_vectors))
+FROM (SELECT DISTINCT url FROM share_log)
+"""

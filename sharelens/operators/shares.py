@@ -143,3 +143,65 @@ def backfill_shares(share_log: DataFrame, link_cells: DataFrame) -> DataFrame:
         .agg(newest)
         .select("user_id", "url", F.col("w.title").alias("title"), F.col("w.shared_at").alias("shared_at"))
     )
+
+
+# Reference SQL (DuckDB) over the input tables registered under their names,
+# stating what the functions above return; the tests compare the two.
+
+CURRENT_SHARES_SQL = """
+SELECT user_id, url, title, shared_at
+FROM (
+    SELECT user_id, url, title, shared_at,
+           row_number() OVER (PARTITION BY user_id, url
+                              ORDER BY shared_at DESC, request_id DESC, pos DESC) AS rn
+    FROM share_log
+) WHERE rn = 1
+"""
+
+LINK_STATS_SQL = f"""
+WITH cur AS ({CURRENT_SHARES_SQL}),
+newest AS (
+    SELECT url, title,
+           row_number() OVER (PARTITION BY url ORDER BY shared_at DESC, title DESC) AS rn
+    FROM cur
+),
+agg AS (SELECT url, max(shared_at) AS latest_shared, count(*) AS shared_times FROM cur GROUP BY url)
+SELECT agg.url, newest.title, agg.latest_shared, agg.shared_times
+FROM agg JOIN newest ON newest.url = agg.url AND newest.rn = 1
+"""
+
+DISTINCT_TITLES_SQL = f"SELECT DISTINCT url, title FROM ({CURRENT_SHARES_SQL})"
+
+ENRICHED_SHARES_SQL = f"""
+SELECT cur.user_id, cur.url, links.title, links.latest_shared, links.shared_times
+FROM ({CURRENT_SHARES_SQL}) cur JOIN ({LINK_STATS_SQL}) links ON links.url = cur.url
+"""
+
+DISTINCT_LINKS_SQL = f"""
+SELECT DISTINCT url, title, latest_shared, shared_times FROM ({ENRICHED_SHARES_SQL})
+"""
+
+DISTINCT_URLS_SQL = "SELECT DISTINCT url FROM share_log"
+
+DISTINCT_USERS_SQL = "SELECT DISTINCT user_id FROM share_log"
+
+SEEN_PAIRS_SQL = "SELECT DISTINCT user_id, url FROM share_log"
+
+IMPLICIT_RATINGS_SQL = "SELECT DISTINCT user_id, url, 1.0::DOUBLE AS rating FROM share_log"
+
+CONFLICTING_TITLES_SQL = f"""
+SELECT url, count(DISTINCT title) AS titles, count(*) AS sharers
+FROM ({CURRENT_SHARES_SQL}) GROUP BY url HAVING count(DISTINCT title) >= 2
+"""
+
+USER_SHARE_COUNTS_SQL = f"""
+SELECT user_id, count(*) AS shares, min(shared_at) AS first_shared, max(shared_at) AS last_shared
+FROM ({CURRENT_SHARES_SQL}) GROUP BY user_id
+"""
+
+TOP_LINKS_SQL = f"""
+SELECT rank::INTEGER AS rank, url, title, shared_times, latest_shared FROM (
+    SELECT *, row_number() OVER (ORDER BY shared_times DESC, latest_shared DESC, url ASC) AS rank
+    FROM ({LINK_STATS_SQL})
+) WHERE rank <= 100
+"""

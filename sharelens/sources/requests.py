@@ -72,3 +72,55 @@ def ingest_requests(requests: DataFrame) -> IngestResult:
 def rejected_reason_counts(rejected: DataFrame) -> DataFrame:
     """Number of rejected requests per reason; reasons that never occur give no row."""
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("requests"))
+
+
+# Reference SQL (DuckDB) over ``share_requests``: the checked requests, the
+# share-log rows of the valid ones, and the rejected ones.
+
+CHECKED_REQUESTS_SQL = """
+WITH parsed AS (
+    SELECT request_id, received_at, body,
+           CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body::JSON END AS v
+    FROM share_requests
+),
+listed AS (
+    SELECT *, CASE WHEN json_type(v, '$.links') = 'ARRAY' THEN json_extract(v, '$.links[*]') END AS links
+    FROM parsed
+)
+SELECT request_id, received_at, body, v, links,
+    CASE
+        WHEN v IS NULL THEN 'malformed'
+        WHEN coalesce(json_type(v, '$.user'), 'NULL') <> 'VARCHAR' THEN 'missing_user'
+        WHEN links IS NULL THEN 'missing_links'
+        WHEN len(list_filter(links, lambda e: json_type(e) <> 'OBJECT'
+                                      OR coalesce(json_type(e, '$.url'), 'NULL') <> 'VARCHAR')) > 0
+            THEN 'missing_url'
+        WHEN len(list_filter(links, lambda e: coalesce(json_type(e, '$.title'), 'NULL') <> 'VARCHAR')) > 0
+            THEN 'missing_title'
+        WHEN len(list_filter(links, lambda e: coalesce(json_type(e, '$.time'), 'NULL')
+                                             NOT IN ('NULL', 'BIGINT', 'UBIGINT'))) > 0
+            THEN 'bad_time'
+    END AS reason
+FROM listed
+"""
+
+INGESTED_ROWS_SQL = f"""
+SELECT json_extract_string(v, '$.user') AS user_id,
+       json_extract_string(link, '$.url') AS url,
+       json_extract_string(link, '$.title') AS title,
+       coalesce(json_extract(link, '$.time')::BIGINT, epoch_us(received_at) // 1000) AS shared_at,
+       request_id,
+       pos::INTEGER AS pos
+FROM (
+    SELECT v, received_at, request_id, unnest(links) AS link, unnest(range(len(links))) AS pos
+    FROM ({CHECKED_REQUESTS_SQL}) WHERE reason IS NULL
+)
+"""
+
+REJECTED_REQUESTS_SQL = f"""
+SELECT request_id, reason, body FROM ({CHECKED_REQUESTS_SQL}) WHERE reason IS NOT NULL
+"""
+
+REJECTED_REASON_COUNTS_SQL = f"""
+SELECT reason, count(*) AS requests FROM ({REJECTED_REQUESTS_SQL}) GROUP BY reason
+"""

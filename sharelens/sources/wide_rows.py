@@ -15,12 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# With the cells sorted by (family, qualifier, ts, value), the last cell of
-# each (family, qualifier) run is its newest version.
+# Cells are re-keyed as (family, qualifier, ts, value) and sorted; the last
+# cell of each (family, qualifier) run is then its newest version (greatest ts,
+# then greatest value), and the kept cells stay sorted by family and qualifier.
+_SORTED_BY_VERSION = """
+sort_array(transform(coalesce(cells, array()),
+    c -> named_struct('family', c.family, 'qualifier', c.qualifier, 'ts', c.ts, 'value', c.value)))
+"""
 _NEWEST_OF_SORTED = """
-filter(sorted_cells, (c, i) -> i = size(sorted_cells) - 1
-    OR NOT (try_element_at(sorted_cells, i + 2).family <=> c.family
-            AND try_element_at(sorted_cells, i + 2).qualifier <=> c.qualifier))
+transform(
+    filter(sorted_cells, (c, i) -> i = size(sorted_cells) - 1
+        OR NOT (try_element_at(sorted_cells, i + 2).family <=> c.family
+                AND try_element_at(sorted_cells, i + 2).qualifier <=> c.qualifier)),
+    c -> named_struct('family', c.family, 'qualifier', c.qualifier, 'value', c.value, 'ts', c.ts))
 """
 
 
@@ -32,7 +39,7 @@ def flatten_cells(wide_rows: DataFrame) -> DataFrame:
 def compact_wide_rows(wide_rows: DataFrame) -> DataFrame:
     """Keep only the newest version of each cell; rows without cells stay, empty."""
     return (
-        wide_rows.withColumn("sorted_cells", F.sort_array(F.coalesce("cells", F.array().cast(wide_rows.schema["cells"].dataType))))
+        wide_rows.withColumn("sorted_cells", F.expr(_SORTED_BY_VERSION))
         .select("user_id", F.expr(_NEWEST_OF_SORTED).alias("cells"))
     )
 
@@ -120,3 +127,83 @@ def pack_store_rows(shares: DataFrame, results: DataFrame) -> DataFrame:
         ).alias("cell"),
     )
     return _pack(_link_cells(shares).unionByName(rec))
+
+
+# Reference SQL (DuckDB) over the input tables registered under their names.
+
+FLATTENED_CELLS_SQL = """
+SELECT user_id, c.family AS family, c.qualifier AS qualifier, c.value AS value, c.ts AS ts
+FROM (SELECT user_id, unnest(cells) AS c FROM user_rows)
+"""
+
+_NEWEST_CELLS_SQL = f"""
+SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, family, qualifier ORDER BY ts DESC, value DESC) AS rn
+    FROM ({FLATTENED_CELLS_SQL})
+) WHERE rn = 1
+"""
+
+COMPACTED_WIDE_ROWS_SQL = f"""
+SELECT r.user_id, coalesce(c.cells, []) AS cells
+FROM user_rows r LEFT JOIN (
+    SELECT user_id,
+           list(struct_pack(family := family, qualifier := qualifier, value := value, ts := ts)
+                ORDER BY family, qualifier) AS cells
+    FROM ({_NEWEST_CELLS_SQL}) GROUP BY user_id
+) c ON c.user_id = r.user_id
+"""
+
+SCANNED_SHARES_SQL = f"""
+SELECT user_id, qualifier AS url, value AS title, ts AS shared_at
+FROM ({_NEWEST_CELLS_SQL}) WHERE family = 'link'
+"""
+
+WIDE_ROW_RESULTS_SQL = f"""
+SELECT user_id, value AS result_json
+FROM ({_NEWEST_CELLS_SQL}) WHERE family = 'rec' AND qualifier = 'results'
+"""
+
+
+def _packed_sql(cells_sql: str) -> str:
+    return f"""
+SELECT user_id,
+       list(struct_pack(family := family, qualifier := qualifier, value := value, ts := ts)
+            ORDER BY family, qualifier) AS cells
+FROM ({cells_sql}) GROUP BY user_id
+"""
+
+
+def _share_cells_sql(shares_sql: str) -> str:
+    return f"""
+SELECT user_id, 'link' AS family, url AS qualifier, title AS value, shared_at AS ts FROM ({shares_sql})
+"""
+
+
+def packed_wide_rows_sql(current_shares_sql: str) -> str:
+    """Wide rows of the current shares given by ``current_shares_sql``."""
+    return _packed_sql(_share_cells_sql(current_shares_sql))
+
+
+def packed_store_rows_sql(current_shares_sql: str) -> str:
+    """Wide rows of the current shares plus each stored result cell."""
+    return _packed_sql(
+        _share_cells_sql(current_shares_sql)
+        + """
+UNION ALL
+SELECT user_id, 'rec', 'results', result_json, epoch_us(written_at) // 1000 FROM stored_results
+"""
+    )
+
+
+BACKFILLED_SHARES_SQL = f"""
+SELECT user_id, url, title, shared_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, url
+                                 ORDER BY shared_at DESC, from_log DESC, request_id DESC NULLS LAST,
+                                          pos DESC NULLS LAST, title DESC) AS rn
+    FROM (
+        SELECT user_id, url, title, shared_at, 1 AS from_log, request_id, pos FROM share_log
+        UNION ALL
+        SELECT user_id, qualifier, value, ts, 0, NULL, NULL FROM ({FLATTENED_CELLS_SQL}) WHERE family = 'link'
+    )
+) WHERE rn = 1
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sharelens.config import RecommenderConfig
 from sharelens.functions.results_json import render_results
-from sharelens.jobs import new_store
+from sharelens.jobs import RESULTS_FROM_REQUESTS_SQL, new_store
 from sharelens.plans.recommend import recommend_all, recommend_with_factors
 from sharelens.session import scratch_dir
 from sharelens.sources.tables import read_table, stream_table
@@ -76,3 +76,9 @@ def refresh_with_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     _run(queries.stream_refresh(requests, store, f"{store.root}/_checkpoint/refresh", recommend, DEFAULT.stale,
                                 True))
     return store.results()
+
+
+# Reference SQL (DuckDB) of ``refresh_with_factors`` when the request table
+# arrives as one file, hence one micro-batch: the results of the whole job over
+# the ingested log, on an empty start.
+REFRESHED_RESULTS_ONE_ARRIVAL_SQL = RESULTS_FROM_REQUESTS_SQL
