@@ -33,12 +33,15 @@ class RecommenderConfig:
     # "keep": users without a new result keep their stored one; "drop": they
     # lose it.
     stale: str = "keep"
-    # Scoring works on blocks of users against blocks of links; these bound
-    # the memory of one scoring task (user_block_rows x item_chunk_rows
-    # doubles at a time).
-    user_block_rows: int = 1024
-    item_block_rows: int = 16384
-    item_chunk_rows: int = 4096
+    # Scoring runs on a grid of user blocks x link blocks. The number of tasks
+    # is the larger of twice the parallelism and (users x links) / pairs_per_task;
+    # the split between user and link blocks keeps the replicated factor volume
+    # smallest. A block never holds more than *_block_rows rows, and a task holds
+    # at most scores_per_chunk scores at a time.
+    pairs_per_task: int = 1 << 28
+    user_block_rows: int = 1 << 16
+    item_block_rows: int = 1 << 18
+    scores_per_chunk: int = 1 << 22
 
     def __post_init__(self) -> None:
         if self.scaling not in ("integer", "continuous"):

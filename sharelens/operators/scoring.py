@@ -18,7 +18,7 @@ on a grid of tasks rather than as a join of pair rows:
 No pair table is ever shuffled. The shuffled volume is the factor blocks
 (times the other side's block count), the shared pairs, and for top-k at most
 ``k`` rows per user and link block; one task holds at most
-``user_block_rows`` x ``item_chunk_rows`` scores at a time.
+``scores_per_chunk`` scores at a time.
 """
 
 from __future__ import annotations
@@ -41,9 +41,6 @@ from sharelens.config import RecommenderConfig
 # them so executors need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows a pair-emitting task hands to Arrow at a time.
-_EMIT_ROWS = 1 << 18
-
 
 def vectored_users(users: DataFrame, user_vectors: DataFrame) -> DataFrame:
     """Users that have a factor vector: ``(user_id, features)``."""
@@ -60,6 +57,21 @@ class Grid(NamedTuple):
     n_tasks: int
 
 
+def grid_shape(n_users: int, n_items: int, parallelism: int, config: RecommenderConfig) -> tuple[int, int]:
+    """Numbers of user blocks and link blocks for ``n_users`` x ``n_items`` pairs.
+
+    With T tasks, user blocks are copied once per link block and link blocks
+    once per user block, so the copied volume n_users * n_ib + n_items * n_ub
+    is least for n_ub = sqrt(T * n_users / n_items).
+    """
+    tasks = max(2 * parallelism, math.ceil(n_users * n_items / config.pairs_per_task))
+    n_ub = min(n_users, max(1, round(math.sqrt(tasks * n_users / n_items))))
+    n_ib = min(n_items, max(1, math.ceil(tasks / n_ub)))
+    n_ub = max(n_ub, math.ceil(n_users / config.user_block_rows))
+    n_ib = max(n_ib, math.ceil(n_items / config.item_block_rows))
+    return n_ub, n_ib
+
+
 def _grid(
     users: DataFrame,
     items: DataFrame,
@@ -73,13 +85,7 @@ def _grid(
     n_items = items.count()
     if n_users == 0 or n_items == 0:
         return None
-    parallelism = spark.sparkContext.defaultParallelism
-    n_ib = max(1, math.ceil(n_items / config.item_block_rows))
-    n_ub = max(
-        1,
-        math.ceil(n_users / config.user_block_rows),
-        min(math.ceil(2 * parallelism / n_ib), math.ceil(n_users / 64)),
-    )
+    n_ub, n_ib = grid_shape(n_users, n_items, spark.sparkContext.defaultParallelism, config)
     n_tasks = n_ub * n_ib
 
     def ub(col: str):
@@ -157,7 +163,7 @@ def _per_task(fn: Callable) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Da
     return run
 
 
-def _pair_emitter(rank: int | None, min_rating: float | None) -> Callable:
+def _pair_emitter(rank: int | None, min_rating: float | None, emit_rows: int = 1 << 18) -> Callable:
     """Emit every unshared pair of a task, scored when ``rank`` is given.
 
     With ``min_rating`` set, only pairs rated at least that (never NaN) stay.
@@ -171,7 +177,7 @@ def _pair_emitter(rank: int | None, min_rating: float | None) -> Callable:
         if rank is not None:
             users = np.asarray(row.user_feats, dtype=np.float64).reshape(n_users, rank)
             items = np.asarray(row.item_feats, dtype=np.float64).reshape(n_items, rank)
-        chunk = max(1, _EMIT_ROWS // max(n_users, 1))
+        chunk = max(1, emit_rows // max(n_users, 1))
         for start in range(0, n_items, chunk):
             stop = min(start + chunk, n_items)
             keep = np.ones((n_users, stop - start), dtype=bool)
@@ -191,7 +197,7 @@ def _pair_emitter(rank: int | None, min_rating: float | None) -> Callable:
     return emit
 
 
-def _top_emitter(k: int, rank: int, chunk_rows: int, payload: Sequence[str]) -> Callable:
+def _top_emitter(k: int, rank: int, scores_per_chunk: int, payload: Sequence[str]) -> Callable:
     """Emit each user's best ``k`` unshared links of a task with rating >= 0."""
 
     def emit(row) -> Iterator[pd.DataFrame]:
@@ -202,6 +208,7 @@ def _top_emitter(k: int, rank: int, chunk_rows: int, payload: Sequence[str]) ->
         items = np.asarray(row.item_feats, dtype=np.float64).reshape(n_items, rank)
         seen_rows, seen_cols = _seen_positions(row, user_ids, urls)
 
+        chunk_rows = max(k, scores_per_chunk // max(n_users, 1))
         best_val = np.empty((n_users, 0))
         best_idx = np.empty((n_users, 0), dtype=np.int64)
         for start in range(0, n_items, chunk_rows):
@@ -292,7 +299,7 @@ def block_top_k(
     grid = _grid(users, items, seen, config, with_features=True)
     if grid is None:
         return users.sparkSession.createDataFrame([], schema)
-    emitter = _top_emitter(config.top_k, rank or config.rank, config.item_chunk_rows, payload)
+    emitter = _top_emitter(config.top_k, rank or config.rank, config.scores_per_chunk, payload)
     return grid.tasks.mapInPandas(_per_task(emitter), schema)
 
 

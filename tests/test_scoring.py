@@ -12,7 +12,7 @@ import pytest
 from sharelens.config import RecommenderConfig
 from sharelens.operators import scoring
 
-SMALL_BLOCKS = RecommenderConfig(rank=3, user_block_rows=3, item_block_rows=4, item_chunk_rows=2, top_k=3)
+SMALL_BLOCKS = RecommenderConfig(rank=3, user_block_rows=3, item_block_rows=4, scores_per_chunk=6, top_k=3)
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +83,17 @@ def test_block_top_k_equals_brute_force(spark, factors):
     )[:3]
 
 
+def test_grid_shape_balances_copies_and_bounds_blocks():
+    config = RecommenderConfig()
+    assert scoring.grid_shape(4000, 8000, 8, config) == (3, 6)
+    n_ub, n_ib = scoring.grid_shape(100_000_000, 10_000_000, 8000, config)
+    assert n_ub * n_ib >= 100_000_000 * 10_000_000 // config.pairs_per_task
+    assert 100_000_000 / n_ub <= config.user_block_rows and 10_000_000 / n_ib <= config.item_block_rows
+    # copies of factors stay within a small multiple of the balanced optimum
+    copies = 100_000_000 * n_ib + 10_000_000 * n_ub
+    assert copies <= 3 * 2 * (100_000_000 * 10_000_000 * n_ub * n_ib) ** 0.5
+
+
 def test_empty_sides_give_empty_results(spark, factors):
     users, links, seen = factors
     u, l, s = frames(spark, users, links, seen)
