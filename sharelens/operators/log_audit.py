@@ -24,20 +24,31 @@ def duplicate_log_rows(share_log: DataFrame) -> DataFrame:
     )
 
 
-def late_log_rows(share_log: DataFrame) -> DataFrame:
+def late_log_rows(share_log: DataFrame, bucket_requests: int = 1 << 16) -> DataFrame:
     """Writes that arrived after a strictly newer write of the same pair.
 
-    A running maximum over the pair's earlier writes gives ``newer_shared_at``;
-    such writes never become the current share.
+    ``newer_shared_at`` is the greatest ``shared_at`` of the pair's earlier
+    writes; such writes never become the current share. The running maximum
+    is a two-level prefix scan, so one pair written very often never sits in
+    one task: writes are cut into buckets of ``bucket_requests`` request ids,
+    each bucket is scanned on its own, and the maxima of earlier buckets (one
+    row per bucket) are carried in.
     """
-    earlier = (
-        Window.partitionBy("user_id", "url")
-        .orderBy("request_id", "pos")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    writes = distinct_writes(share_log).withColumn("bucket", F.floor(F.col("request_id") / F.lit(bucket_requests)))
+    pair = ["user_id", "url"]
+    earlier_buckets = Window.partitionBy(*pair).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        writes.groupBy(*pair, "bucket")
+        .agg(F.max("shared_at").alias("bucket_max"))
+        .select(*pair, "bucket", F.max("bucket_max").over(earlier_buckets).alias("carried"))
+    )
+    earlier_in_bucket = (
+        Window.partitionBy(*pair, "bucket").orderBy("request_id", "pos").rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        distinct_writes(share_log)
-        .withColumn("newer_shared_at", F.max("shared_at").over(earlier))
+        writes.withColumn("in_bucket", F.max("shared_at").over(earlier_in_bucket))
+        .join(carried, [*pair, "bucket"])
+        .withColumn("newer_shared_at", F.greatest("in_bucket", "carried"))
         .where(F.col("newer_shared_at") > F.col("shared_at"))
         .select("request_id", "pos", "user_id", "url", "shared_at", "newer_shared_at")
     )

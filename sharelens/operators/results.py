@@ -50,7 +50,7 @@ def stale_results(results: DataFrame, seen: DataFrame) -> DataFrame:
     """Stored recommendations of links the user has shared since."""
     return (
         parse_results(results)
-        .join(seen.select("user_id", "url"), ["user_id", "url"], "left_semi")
+        .join(seen.select("user_id", "url").distinct(), ["user_id", "url"], "left_semi")
         .select("user_id", "position", "url")
     )
 

@@ -18,7 +18,7 @@ from sharelens.functions.results_json import render_results
 from sharelens.operators.model import Factors, train_factors
 from sharelens.operators.ranking import rerank
 from sharelens.operators.scoring import block_top_k, top_k, vectored_links, vectored_users
-from sharelens.operators.shares import current_shares, implicit_ratings, link_stats, seen_pairs
+from sharelens.operators.shares import current_shares, implicit_ratings, link_stats
 from sharelens.schemas import RANKED
 
 
@@ -50,9 +50,12 @@ def top_with_factors(
     users = shares.select("user_id").distinct()
     if only_users is not None:
         users = users.join(only_users.select("user_id").distinct(), "user_id", "left_semi")
-    users_f = vectored_users(users, user_factors)
-    items_f = vectored_links(links, link_factors)
-    candidates = block_top_k(users_f, items_f, seen_pairs(shares), config)
+    # Both sides are read several times (sizes, blocks); each is computed once.
+    users_f = materialize(vectored_users(users, user_factors))
+    items_f = materialize(vectored_links(links, link_factors))
+    # Current shares hold one row per (user_id, url): they are the seen pairs.
+    seen = shares.select("user_id", "url")
+    candidates = block_top_k(users_f, items_f, seen, config)
     return top_k(candidates, config.top_k)
 
 

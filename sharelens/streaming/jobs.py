@@ -21,6 +21,21 @@ from sharelens.streaming import queries
 DEFAULT = RecommenderConfig()
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep aggregation state in RocksDB unless the session chose a store itself.
+
+    Current-share state grows with the number of distinct (user, URL) pairs, so
+    it must not live on the executors' heaps.
+    """
+    current = spark.conf.get(_STATE_STORE, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -29,6 +44,7 @@ def _run(query) -> None:
 
 def stream_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current share per user and URL, maintained from the share log read as a stream."""
+    _use_rocksdb_state(spark)
     root = scratch_dir(spark, "stream-shares")
     _run(queries.stream_shares(stream_table(spark, tables_dir, "share_log"), root, f"{root}/_checkpoint", True))
     return queries.share_changes(spark, root).current()
@@ -36,6 +52,7 @@ def stream_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_link_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link statistics maintained from the share log read as a stream."""
+    _use_rocksdb_state(spark)
     root = scratch_dir(spark, "stream-links")
     _run(queries.stream_link_stats(stream_table(spark, tables_dir, "share_log"), root, f"{root}/_checkpoint", True))
     return queries.link_changes(spark, root).current()

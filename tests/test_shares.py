@@ -86,6 +86,22 @@ def test_log_audits(spark):
     assert rows_of(log_audit.reshared_pairs(df)) == [("u1", "x", 3, 10, 20)]
 
 
+def test_late_rows_cross_request_buckets(spark):
+    df = log(
+        spark,
+        [
+            ("u1", "x", "t", 50, 1, 0),
+            ("u1", "x", "t", 40, 2, 0),  # late, same bucket
+            ("u1", "x", "t", 30, 5, 0),  # late, newer write two buckets back
+            ("u1", "x", "t", 60, 6, 0),
+            ("u1", "x", "t", 55, 7, 1),  # late behind the write of request 6
+            ("u2", "x", "t", 1, 5, 0),
+        ],
+    )
+    got = rows_of(log_audit.late_log_rows(df, bucket_requests=2))
+    assert got == [(2, 0, "u1", "x", 40, 50), (5, 0, "u1", "x", 30, 50), (7, 1, "u1", "x", 55, 60)]
+
+
 def test_top_links_orders_by_sharers_then_freshness_then_url(spark):
     links = spark.createDataFrame(
         [("b", "B", 10, 2), ("a", "A", 10, 2), ("c", "C", 30, 2), ("d", "D", 99, 1)],
