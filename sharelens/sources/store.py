@@ -41,6 +41,8 @@ class ShareStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this object committed itself; other versions come from the manifest.
+        self._committed: dict[str, int] = {}
 
     # -- manifest -----------------------------------------------------------------
     def _read_or_none(self, path: str, schema: StructType) -> DataFrame | None:
@@ -52,6 +54,8 @@ class ShareStore:
             raise
 
     def latest_version(self, table: str) -> int | None:
+        if table in self._committed:
+            return self._committed[table]
         manifest = self._read_or_none(f"{self.root}/manifest", MANIFEST)
         if manifest is None:
             return None
@@ -61,6 +65,7 @@ class ShareStore:
     def _commit(self, table: str, version: int) -> None:
         row = self.spark.createDataFrame([(table, version, int(time.time() * 1000))], MANIFEST)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
+        self._committed[table] = version
 
     # -- snapshots ----------------------------------------------------------------
     def write_snapshot(self, table: str, df: DataFrame, version: int | None = None) -> int:
