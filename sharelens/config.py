@@ -42,6 +42,9 @@ class RecommenderConfig:
     user_block_rows: int = 1 << 16
     item_block_rows: int = 1 << 18
     scores_per_chunk: int = 1 << 22
+    # User and link blocks of the ALS fit; each alternating step runs one task
+    # per block. None: the session's default parallelism, at least 10.
+    als_blocks: int | None = None
 
     def __post_init__(self) -> None:
         if self.scaling not in ("integer", "continuous"):
@@ -52,3 +55,5 @@ class RecommenderConfig:
             raise ValueError(f"stale must be 'keep' or 'drop', not {self.stale!r}")
         if self.top_k < 1:
             raise ValueError("top_k must be at least 1")
+        if self.als_blocks is not None and self.als_blocks < 1:
+            raise ValueError("als_blocks must be at least 1")

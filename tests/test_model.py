@@ -6,7 +6,7 @@ import numpy as np
 
 from sharelens.config import RecommenderConfig
 from sharelens.operators import ids, shares
-from sharelens.operators.model import train_factors
+from sharelens.operators.model import als_blocks, train_factors
 from sharelens.schemas import SHARE_LOG
 
 
@@ -43,3 +43,25 @@ def test_factors_solve_the_implicit_normal_equations(spark, data_root):
 def test_empty_ratings_fit_nothing(spark):
     empty = spark.createDataFrame([], "user_id string, url string, rating double")
     assert train_factors(empty) is None
+
+
+def test_als_blocks_follow_the_config_or_the_cluster(spark):
+    assert als_blocks(spark, RecommenderConfig(als_blocks=3)) == 3
+    assert als_blocks(spark, RecommenderConfig()) == max(10, spark.sparkContext.defaultParallelism)
+
+
+def test_factors_with_few_blocks_solve_the_normal_equations(spark):
+    rows = [("u1", "a"), ("u1", "b"), ("u2", "b"), ("u2", "c"), ("u3", "a"), ("u3", "c"), ("u3", "d"), ("u4", "d")]
+    ratings = spark.createDataFrame([(u, link, 1.0) for u, link in rows], "user_id string, url string, rating double")
+    config = RecommenderConfig(als_blocks=3, rank=3)
+    factors = train_factors(ratings, config)
+    links = {r.url: np.asarray(r.features, dtype=np.float64) for r in factors.links.collect()}
+    users = {r.user_id: np.asarray(r.features, dtype=np.float64) for r in factors.users.collect()}
+    order = sorted(links)
+    y = np.stack([links[u] for u in order])
+    gram = y.T @ y
+    for user in sorted(users):
+        yu = y[[order.index(link) for u, link in rows if u == user]]
+        lhs = gram + yu.T @ yu + config.reg_param * len(yu) * np.eye(config.rank)
+        rhs = 2.0 * yu.sum(axis=0)
+        assert np.linalg.norm(lhs @ users[user] - rhs) <= 1e-4 * max(np.linalg.norm(rhs), 1.0)
