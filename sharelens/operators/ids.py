@@ -23,22 +23,40 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33
 
 def dense_ids(keys: DataFrame, key: str, id_col: str = "id") -> DataFrame:
     """Number the distinct values of ``keys[key]`` densely in ascending order."""
+    return dense_ids_with_load(keys, key, id_col)[0]
+
+
+def dense_ids_with_load(keys: DataFrame, key: str, id_col: str = "id") -> tuple[DataFrame, int, int]:
+    """The dictionary of :func:`dense_ids`, the most rows any one value has, and all rows.
+
+    The row counts come from the same aggregation that finds the distinct
+    values, so knowing the hottest key costs no extra pass.
+    """
     spark = keys.sparkSession
     checkpoint_root(spark)  # fail early without a shared checkpoint folder
     sorted_keys = (
-        keys.select(key).distinct().orderBy(key).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+        keys.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .orderBy(key)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     numbered = sorted_keys.withColumn("_row", F.monotonically_increasing_id())
-    counts = sorted(
-        (r["_part"], r["n"]) for r in sorted_keys.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
+    per_part = (
+        sorted_keys.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("_rows").alias("hot"), F.sum("_rows").alias("rows"))
+        .collect()
     )
+    counts = sorted((r["_part"], r["n"]) for r in per_part)
+    hottest = max((r["hot"] for r in per_part), default=0)
+    total = sum(r["rows"] for r in per_part)
     offsets = [0, *accumulate(n for _, n in counts)][:-1]
     offset_df = spark.createDataFrame(
         [(p, o) for (p, _), o in zip(counts, offsets)],
         StructType([StructField("_part", LongType()), StructField("_offset", LongType())]),
     ).withColumn("_part", F.col("_part").cast("int"))
     # One row per partition of the sort: a broadcast of known, small size.
-    return numbered.join(F.broadcast(offset_df), "_part").select(
+    dictionary = numbered.join(F.broadcast(offset_df), "_part").select(
         key,
         (
             F.col("_offset")
@@ -48,6 +66,7 @@ def dense_ids(keys: DataFrame, key: str, id_col: str = "id") -> DataFrame:
         .cast("int")
         .alias(id_col),
     )
+    return dictionary, int(hottest), int(total)
 
 
 def encode_ids(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -55,6 +74,13 @@ def encode_ids(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dense_ids(ratings, "user_id", "uid"), dense_ids(ratings, "url", "iid")
 
 
+def encode_ids_with_load(ratings: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+    """Both dictionaries, the most ratings any one user or URL has, and the number of ratings."""
+    users, user_load, total = dense_ids_with_load(ratings, "user_id", "uid")
+    urls, url_load, _ = dense_ids_with_load(ratings, "url", "iid")
+    return users, urls, max(user_load, url_load), total
+
+
 def id_dictionaries(users: DataFrame, urls: DataFrame) -> DataFrame:
     """Both dictionaries as one table ``kind, key, id``."""
     return users.select(F.lit("user").alias("kind"), F.col("user_id").alias("key"), F.col("uid").alias("id")).unionByName(

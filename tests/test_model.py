@@ -65,3 +65,84 @@ def test_factors_with_few_blocks_solve_the_normal_equations(spark):
         lhs = gram + yu.T @ yu + config.reg_param * len(yu) * np.eye(config.rank)
         rhs = 2.0 * yu.sum(axis=0)
         assert np.linalg.norm(lhs @ users[user] - rhs) <= 1e-4 * max(np.linalg.norm(rhs), 1.0)
+
+
+def _assert_normal_equations(users, links, rows, config):
+    """Each user's factor solves its implicit normal equations given the link factors."""
+    order = sorted(links)
+    y = np.stack([np.asarray(links[u], dtype=np.float64) for u in order])
+    index = {u: i for i, u in enumerate(order)}
+    gram = y.T @ y
+    seen = {}
+    for user, link in rows:
+        seen.setdefault(user, []).append(index[link])
+    assert set(users) == set(seen)
+    for user, items in seen.items():
+        yu = y[items]
+        lhs = gram + yu.T @ yu + config.reg_param * len(items) * np.eye(config.rank)
+        rhs = 2.0 * yu.sum(axis=0)
+        x = np.asarray(users[user], dtype=np.float64)
+        assert np.linalg.norm(lhs @ x - rhs) <= 1e-4 * max(np.linalg.norm(rhs), 1.0)
+
+
+def _fit(spark, rows, config):
+    ratings = spark.createDataFrame([(u, link, 1.0) for u, link in rows], "user_id string, url string, rating double")
+    factors = train_factors(ratings, config)
+    users = {r.user_id: r.features for r in factors.users.collect()}
+    links = {r.url: r.features for r in factors.links.collect()}
+    return users, links
+
+
+def test_aggregated_solver_solves_the_normal_equations(spark):
+    rows = [("u1", "a"), ("u1", "b"), ("u2", "b"), ("u2", "c"), ("u3", "a"), ("u3", "c"), ("u3", "d"), ("u4", "d")]
+    config = RecommenderConfig(rank=3, max_iter=5, als_solver="aggregated")
+    users, links = _fit(spark, rows, config)
+    assert set(links) == {"a", "b", "c", "d"}
+    _assert_normal_equations(users, links, rows, config)
+
+
+def test_aggregated_solver_with_one_link_shared_by_every_user(spark):
+    # Made-up shares: link "hot" is shared by all 300 users and holds most ratings.
+    rows = [(f"u{i:03d}", "hot") for i in range(300)]
+    rows += [(f"u{i:03d}", f"l{i % 7}") for i in range(0, 300, 3)]
+    config = RecommenderConfig(rank=4, max_iter=4, als_solver="aggregated")
+    users, links = _fit(spark, rows, config)
+    assert len(users) == 300 and len(links) == 8
+    _assert_normal_equations(users, links, rows, config)
+
+
+def test_aggregated_solver_on_the_share_log(spark, data_root):
+    log = spark.read.schema(SHARE_LOG).parquet(str(data_root / "sf0.001" / "share_log.parquet"))
+    current = shares.current_shares(log)
+    config = RecommenderConfig(max_iter=6, als_solver="aggregated")
+    factors = train_factors(shares.implicit_ratings(current), config)
+    users = {r.user_id: r.features for r in factors.users.collect()}
+    links = {r.url: r.features for r in factors.links.collect()}
+    rows = [(r.user_id, r.url) for r in current.select("user_id", "url").collect()]
+    assert set(links) == {link for _, link in rows}
+    _assert_normal_equations(users, links, rows, config)
+
+
+def test_hot_keys_choose_the_aggregated_solver():
+    from sharelens.operators.model import use_aggregated
+
+    auto = RecommenderConfig(hot_key_rows=100)
+    assert use_aggregated(auto, hottest=400, total=1000, blocks=10)
+    assert not use_aggregated(auto, hottest=90, total=1000, blocks=10)
+    assert not use_aggregated(auto, hottest=100, total=1000, blocks=10)
+    assert use_aggregated(RecommenderConfig(als_solver="aggregated"), hottest=1, total=1000, blocks=10)
+    assert not use_aggregated(RecommenderConfig(als_solver="blocked"), hottest=900, total=1000, blocks=10)
+
+
+def test_initial_factors_are_unit_length_and_repeatable(spark):
+    from sharelens.operators.aggregated_als import initial_factors
+
+    ids_df = spark.range(50).selectExpr("cast(id as int) as uid")
+    first = {r.uid: np.asarray(r.features) for r in initial_factors(ids_df, "uid", 6, 7).collect()}
+    again = {r.uid: np.asarray(r.features) for r in initial_factors(ids_df, "uid", 6, 7).collect()}
+    assert set(first) == set(range(50))
+    for key, vec in first.items():
+        assert abs(np.linalg.norm(vec) - 1.0) < 1e-5
+        assert np.array_equal(vec, again[key])
+    other = {r.uid: np.asarray(r.features) for r in initial_factors(ids_df, "uid", 6, 8).collect()}
+    assert not np.allclose(first[0], other[0])
