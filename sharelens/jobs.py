@@ -17,7 +17,7 @@ from sharelens.config import RecommenderConfig
 from sharelens.functions.results_json import parse_results as parse_result_docs
 from sharelens.functions.results_json import render_results as render_docs
 from sharelens.functions import results_json
-from sharelens.operators import ids, log_audit, ranking, results, scoring, shares, sketches
+from sharelens.operators import freshness, ids, log_audit, ranking, results, scoring, shares, sketches
 from sharelens.operators.model import factor_table, train_factors
 from sharelens.operators.ranking import scale_signals as scale
 from sharelens.plans import evaluation
@@ -392,6 +392,11 @@ def result_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.result_changes(_stored(spark, tables_dir), _given(spark, tables_dir).ranked)
 
 
+def result_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored result, the shares its user and its links received since it was written."""
+    return freshness.result_freshness(read_table(spark, tables_dir, "stored_results"), _log(spark, tables_dir))
+
+
 def kept_stale_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     new_docs = render_docs(_given(spark, tables_dir).ranked)
     users_v, _ = _vectors(spark, tables_dir)
