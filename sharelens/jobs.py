@@ -17,7 +17,7 @@ from sharelens.config import RecommenderConfig
 from sharelens.functions.results_json import parse_results as parse_result_docs
 from sharelens.functions.results_json import render_results as render_docs
 from sharelens.functions import results_json
-from sharelens.operators import freshness, ids, log_audit, ranking, results, scoring, shares, sketches
+from sharelens.operators import drift, freshness, ids, log_audit, ranking, results, scoring, shares, sketches
 from sharelens.operators.model import factor_table, train_factors
 from sharelens.operators.ranking import scale_signals as scale
 from sharelens.plans import evaluation
@@ -261,6 +261,20 @@ def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return factor_table(train_factors(shares.implicit_ratings(cur), DEFAULT), spark)
 
 
+def model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, how far ratings of their shared links moved from the given factors to a retrained model."""
+    cur = materialize(_shares(spark, tables_dir))
+    ratings = shares.implicit_ratings(cur)
+    new = train_factors(ratings, DEFAULT)
+    users_v, links_v = _vectors(spark, tables_dir)
+    if new is None:
+        new_users = spark.createDataFrame([], "user_id string, features array<float>")
+        new_links = spark.createDataFrame([], "url string, features array<float>")
+    else:
+        new_users, new_links = new.users, new.links
+    return drift.score_drift(ratings, users_v, links_v, new_users, new_links)
+
+
 def recommend_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, score, cut, rerank and publish; returns the ranked rows."""
     recs, _ = recommend_trained(_log(spark, tables_dir), DEFAULT)
