@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharelens.llm import simhash
+from sharelens.llm import html_text, secret_scan, simhash, toxicity, url_rules
+
+# Host, start of the path, and what happens to urls that fit.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -16,3 +25,34 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint (16 hex digits) and the smallest doc_id of its group."""
     groups = simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: counts by kind, all spans, and a digest of the spans of the base kinds."""
+    return secret_scan.secret_report(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page, one line per block."""
+    return html_text.extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """A fifth of the documents, by CRC-32 of the id, whose labels no model may see."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document by a model trained on the labels that are not held out."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = toxicity.train_toxicity_model(docs, labels.where(~is_held_out(F.col("doc_id"))))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, by ``URL_RULES`` or by its aliases."""
+    pages = _table(spark, tables_dir, "pages")
+    rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
+    return url_rules.judge_urls(pages, rules, url_rules.declared_aliases(pages))
