@@ -16,29 +16,30 @@ def materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def with_offsets(rows: DataFrame, group: str, key: list[str], size: str | Column, out: str) -> DataFrame:
+def with_offsets(
+    rows: DataFrame, group: str, key: list[str], size: Column, out: str, ranges: Column | None = None
+) -> DataFrame:
     """Add ``out``: the sum of ``size`` over the rows of the same ``group`` that come before.
 
-    Rows stand in the order of a hash of ``key`` (a fixed shuffle), ties in the
-    order of ``key``. A group may hold any share of all rows: it is summed in
-    1024 hash ranges, and only the ranges' totals are ever put in one order.
-    ``group`` must not be null.
+    Rows stand in the order of ``ranges``, numbers of coarse ranges that ``key``
+    then orders, or by default in the order of a hash of ``key``, a fixed
+    shuffle. A group may hold any share of all rows: it is summed range by range,
+    and only the ranges' totals are ever put in one order. ``group`` must not be
+    null.
     """
-    size = F.col(size) if isinstance(size, str) else size
-    hashed = rows.withColumn("_size", size.cast("long")).withColumn("_hash", F.xxhash64(*key))
-    hashed = hashed.withColumn("_range", F.pmod("_hash", F.lit(OFFSET_BUCKETS)).cast("int"))
-    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (
-        hashed.groupBy(group, "_range")
+    mark = F.xxhash64(*key) if ranges is None else F.lit(0)
+    ranges = F.pmod(F.xxhash64(*key), F.lit(OFFSET_BUCKETS)) if ranges is None else ranges
+    placed = rows.withColumns({"_size": size.cast("long"), "_mark": mark, "_range": ranges.cast("int")})
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        placed.groupBy(group, "_range")
         .agg(F.sum("_size").alias("_total"))
-        .select(group, "_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start"))
-    )
-    within = (
-        Window.partitionBy(group, "_range").orderBy("_hash", *key).rowsBetween(Window.unboundedPreceding, -1)
+        .select(group, "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
     )
+    before = Window.partitionBy(group, "_range").orderBy("_mark", *key).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        hashed.withColumn("_within", F.coalesce(F.sum("_size").over(within), F.lit(0)))
-        .join(ranges, [group, "_range"])
+        placed.withColumn("_within", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+        .join(starts, [group, "_range"])
         .withColumn(out, F.col("_start") + F.col("_within"))
-        .drop("_size", "_hash", "_range", "_start", "_within")
+        .drop("_size", "_mark", "_range", "_start", "_within")
     )

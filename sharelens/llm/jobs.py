@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharelens.llm import html_text, secret_scan, simhash, toxicity, url_rules
+from sharelens.llm import html_text, line_dedup, mixing, packing, paragraph_sketch, secret_scan, simhash, topk_search, toxicity, url_rules
+from sharelens.session import scratch_dir
 
 # Host, start of the path, and what happens to urls that fit.
 URL_RULES = (
@@ -56,3 +59,39 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages")
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
     return url_rules.judge_urls(pages, rules, url_rules.declared_aliases(pages))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's lines counted, repeated ones dropped, and a digest of the text that is left."""
+    docs = _table(spark, tables_dir, "documents")
+    cleaned = line_dedup.drop_repeated_lines(docs, scratch_dir(spark, "line-index"), min_docs=3, min_chars=20)
+    kept = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", kept)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by integer inner product."""
+    return topk_search.nearest_vectors(_table(spark, tables_dir, "embeddings"), every=20, k=20)
+
+
+def word_vocabulary() -> str:
+    """Tokenizer file of the packed sequences, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents tokenised and packed into as few sequences of 2,048 tokens as possible."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), word_vocabulary(), capacity=2048)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document goes into a mix of all sources weighted 1, 2, 3, 1, 2, 3 and so on."""
+    docs = _table(spark, tables_dir, "documents")
+    mixed = mixing.mix_documents(docs, weights=(1, 2, 3), max_repeats=3, carried=["doc_id"])
+    taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, words: total + words)
+    return mixed.select(F.col("document.doc_id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"), "slot")
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, with their likeness to each other and to the next document."""
+    return paragraph_sketch.compare_with_edits(_table(spark, tables_dir, "documents"))
