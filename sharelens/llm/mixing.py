@@ -95,10 +95,11 @@ def mix_documents(
 ) -> DataFrame:
     """What the mix takes of each row of ``docs``; the row itself is the struct ``document``.
 
-    ``carried`` names the columns that ``document`` has, by default all. Adds ``size`` and ``source_size`` in words, the source's ``target``,
-    ``copies``, the number of words that each copy of the document in the mix
-    has (the last document of a source may be cut), and ``slot``, where the
-    first copy starts. ``copies`` is empty and ``slot`` null for documents that
+    ``carried`` names the columns that ``document`` has, by default all. The
+    other columns are ``size`` and ``source_size`` in words, the source's
+    ``target``, ``copies``, the number of words that each copy of the document
+    in the mix has (the last document of a source may be cut), and ``slot``,
+    where the first copy starts. ``copies`` is empty and ``slot`` null for documents that
     are not in the mix, among them those without words. A null source is a
     source of its own. Repeated rows are documents of their own.
     """

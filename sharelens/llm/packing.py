@@ -14,10 +14,12 @@ packed by best fit, longest pieces first.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,37 +30,57 @@ from tokenizers import Tokenizer
 from sharelens.llm.distributed import materialised, with_offsets
 
 SEPARATOR = (0).to_bytes(4, "little")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
-class WordTokenizer:
-    """Ids of texts under a vocabulary that never joins characters across white space.
+class WordIds(dict[str, bytes]):
+    """Ids of words, as little-endian unsigned 32-bit numbers, looked up or else encoded.
 
-    Such a vocabulary gives every word the same ids wherever it stands, so each
-    word is encoded once and then looked up.
+    The vocabulary must be one that never joins characters across white space
+    or letters with punctuation, and that ignores case. A word then has the same
+    ids wherever it stands, and only its bare lower-case form is ever encoded.
     """
 
     def __init__(self, path: str) -> None:
+        super().__init__({"": b""})
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {"": b""}
-
-    def encode(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids, without special tokens."""
-        words = text.replace("\n", " ").split(" ")
-        known = self._known
-        try:
-            return b"".join([known[word] for word in words])
-        except KeyError:
-            new = list({word for word in words if word not in known})
-            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            found = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(new, encoded)}
-            if len(known) + len(found) > CACHED_WORDS:
-                found |= {word: known[word] for word in words if word in known}
-                self._known = known = {"": b""}
-            if len(found) > CACHED_WORDS:
-                return b"".join([found[word] for word in words])
-            known.update(found)
-            return b"".join([known[word] for word in words])
+        self._normalizer, self._model = self._tokenizer.normalizer, self._tokenizer.model
+        # The vocabulary spells bytes as letters: printable ones as themselves, the rest from U+0100 on.
+        printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        others = iter(range(0x100, 0x200))
+        self._letters = {byte: chr(byte if byte in printable else next(others)) for byte in range(0x100)}
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(".,")
+        if not stem.isalpha():
+            ids = self._packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        elif (plain := stem.lower() if stem.isascii() else self._normalizer.normalize_str(stem)) != word:
+            ids = self[plain] + self[word[len(stem) :]]
+        else:
+            # A word of letters is a single unit to the vocabulary's merges.
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
+            ids = self._packed([token.id for token in self._model.tokenize(spelled)])
+        self[word] = ids
+        return ids
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def of_text(self, text: str) -> bytes:
+        """The ids of a text, without special tokens."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+            self[""] = b""
+        text = text.lower() if text.isascii() else text
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@cache
+def word_ids(path: str) -> WordIds:
+    """One table of words per Python worker, kept from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+    return WordIds(path)
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
@@ -69,12 +91,11 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> Dat
     """
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        tokenizer = WordTokenizer(tokenizer_path)
+        words = word_ids(tokenizer_path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.encode(text.as_py() or "") + SEPARATOR
+                ids = words.of_text(text.as_py() or "") + SEPARATOR
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     part = ids[4 * start : 4 * (start + capacity)]
                     rows.append((doc_id, piece, start, len(part) // 4, zlib.crc32(part)))

@@ -18,7 +18,7 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,7 @@ HASHES = 3
 LONG_PARAGRAPH = 120
 SENTENCE_END = re.compile(r"(?<=[.!?]) ")
 _WORD = (1 << 64) - 1
-# Odd multipliers that place a digest; one for each of its cells.
-_MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+_MULTIPLIER = 0x9E3779B97F4A7C15
 
 Table = tuple[list[int], list[int]]
 
@@ -50,7 +49,7 @@ def paragraphs(text: str) -> Iterator[str]:
         part: list[str] = []
         for sentence in SENTENCE_END.split(line):
             part.append(sentence)
-            if xxhash.xxh32_intdigest(sentence) % 2 == 0:
+            if xxhash.xxh32_intdigest(sentence) % 4 == 0:
                 yield " ".join(part)
                 part = []
         if part:
@@ -72,13 +71,13 @@ def digests(text: str) -> list[int]:
 
 
 def _with_checksum(value: int) -> int:
-    return value << 16 | (value * _MULTIPLIERS[0] & _WORD) >> 48
+    return value << 16 | (value * _MULTIPLIER & _WORD) >> 48
 
 
-def _cells(digest: int, size: int) -> Iterator[int]:
-    third = size // HASHES
-    for n, multiplier in enumerate(_MULTIPLIERS):
-        yield n * third + ((digest ^ size) * multiplier & _WORD) % 0xFFFFFFFB % third
+def _cells(digest: int, size: int) -> tuple[int, int, int]:
+    """The digest's three cells, one in each third of a table; other sizes give other cells."""
+    third, mixed = size // HASHES, (digest ^ size) * _MULTIPLIER & _WORD
+    return (mixed & 0x1FFFFF) % third, third + (mixed >> 21 & 0x1FFFFF) % third, 2 * third + (mixed >> 42) % third
 
 
 def lookup_table(paragraph_digests: list[int], size: int) -> Table:
@@ -102,6 +101,8 @@ def differing(one: Table, other: Table) -> tuple[set[int], set[int]] | None:
         side, digest = counts[cell], sums[cell]
         if abs(side) != 1 or _with_checksum(digest >> 16) != digest or cell not in _cells(digest, len(counts)):
             continue
+        if digest in only[0] or digest in only[1]:
+            return None  # a mixed cell passed for a single digest
         only[side < 0].add(digest)
         for touched in _cells(digest, len(counts)):
             counts[touched] -= side
@@ -110,16 +111,27 @@ def differing(one: Table, other: Table) -> tuple[set[int], set[int]] | None:
     return None if any(counts) or any(sums) else only
 
 
-def likeness(one: list[int], other: list[int], one_table: Table, other_table: Table) -> float:
+class Sketch(NamedTuple):
+    """A text's paragraph digests and their table."""
+
+    digests: list[int]
+    table: Table
+
+    @classmethod
+    def of(cls, text: str) -> Sketch:
+        found = digests(text)
+        return cls(found, lookup_table(found, CELLS))
+
+
+def likeness(one: Sketch, other: Sketch) -> float:
     """Shared paragraphs as a share of all different ones, 0 to 1; two texts without paragraphs are alike."""
-    found = differing(one_table, other_table)
-    for doublings in count(1):
-        if found is not None:
-            break
-        size = len(one_table[0]) << doublings
-        found = differing(lookup_table(one, size), lookup_table(other, size))
+    total = len(one.digests) + len(other.digests)
+    found, size = differing(one.table, other.table), CELLS
+    while found is None:  # large enough at once for two texts with nothing in common, then twice as large again
+        size = max(2 * size, HASHES * (total // 2 + 1))
+        found = differing(lookup_table(one.digests, size), lookup_table(other.digests, size))
     apart = len(found[0]) + len(found[1])
-    return 1.0 if not apart else (len(one) + len(other) - apart) / (len(one) + len(other) + apart)
+    return 1.0 if not apart else (total - apart) / (total + apart)
 
 
 def as_text(table: Table) -> str:
@@ -128,19 +140,18 @@ def as_text(table: Table) -> str:
     return base64.b64encode(cells).decode()
 
 
-def _compared(text: str, following: str) -> tuple:
+def _compared(text: str, own: Sketch, following: str, next_one: Sketch) -> tuple:
     """Columns of one document: its size, its edited text's digest, both fingerprints and both likenesses."""
     moved = len(text) // 4
     edited = text[: len(text) - moved] + following[:moved]
-    own, own_edited, own_next = digests(text), digests(edited), digests(following)
-    table, edited_table = lookup_table(own, CELLS), lookup_table(own_edited, CELLS)
+    changed = Sketch.of(edited)
     return (
         len(text),
         hashlib.sha256(edited.encode()).hexdigest(),
-        as_text(table),
-        as_text(edited_table),
-        likeness(own, own_edited, table, edited_table),
-        likeness(own, own_next, table, lookup_table(own_next, CELLS)),
+        as_text(own.table),
+        as_text(changed.table),
+        likeness(own, changed),
+        likeness(own, next_one),
     )
 
 
@@ -187,8 +198,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for row in zip(*(batch.column(i).to_pylist() for i in (0, 1, 3, 4))):
+                row = (*row, Sketch.of(row[3]))
                 if held and held[0] == row[0] and not held[1]:
-                    out.append((held[2], *_compared(held[3], row[3])))
+                    out.append((held[2], *_compared(*held[3:], *row[3:])))
                 held = row
             columns = zip(*out) if out else [()] * 7
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
