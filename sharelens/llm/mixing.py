@@ -99,12 +99,14 @@ def mix_documents(
     other columns are ``size`` and ``source_size`` in words, the source's
     ``target``, ``copies``, the number of words that each copy of the document
     in the mix has (the last document of a source may be cut), and ``slot``,
-    where the first copy starts. ``copies`` is empty and ``slot`` null for documents that
-    are not in the mix, among them those without words. A null source is a
-    source of its own. Repeated rows are documents of their own.
+    where the first copy starts. ``copies`` is empty and ``slot`` null for
+    documents that are not in the mix, among them those without words. A null
+    source is a source of its own. Repeated rows are documents of their own.
     """
     document = F.struct(*(F.col(f"`{c}`") for c in carried or docs.columns))
     sized = docs.select("doc_id", "source", document.alias("document"), word_count(F.col("text")).alias("size"))
+    if "text" not in (carried or docs.columns):
+        sized = materialised(sized)  # a few numbers per document: count the words only once
     targets = source_targets(sized.select("source", "size"), weights, max_repeats)
     targets = materialised(targets.withColumn("words", F.round("target").cast("long")))
     whole = targets.agg(F.sum("words").alias("words"), F.count(F.lit(1)).alias("sources")).first()
