@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.functions.results_json import PARSED_STORED_RESULTS_SQL, parse_results, parsed_results_sql
+from sharelens.operators.drift import dot
 
 EMPTY_RESULT = "{}"
 
@@ -37,13 +38,13 @@ def lookup_results(lookups: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def lookup_misses(lookups: DataFrame, results: DataFrame) -> DataFrame:
-    """Asked-for user ids without a stored document, and how often each was asked."""
-    return (
-        lookups.where(F.col("user_id").isNotNull())
-        .join(results.select("user_id"), "user_id", "left_anti")
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("lookups"))
-    )
+    """Asked-for user ids without a stored document, and how often each was asked.
+
+    Lookups are counted per user first, so a user who asks very often is one row
+    per map task before anything is joined.
+    """
+    asked = lookups.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("lookups"))
+    return asked.join(results.select("user_id"), "user_id", "left_anti")
 
 
 def stale_results(results: DataFrame, seen: DataFrame) -> DataFrame:
@@ -76,6 +77,21 @@ def result_changes(old: DataFrame, new_ranked: DataFrame) -> DataFrame:
     )
 
 
+def rate_stored_links(results: DataFrame, user_vectors: DataFrame, link_vectors: DataFrame) -> DataFrame:
+    """Ratings of the links in stored documents by the current factors, negative ones left out.
+
+    One row per user and URL that both have factors. Only the stored pairs are
+    scored, so the work grows with the documents and not with users x links.
+    """
+    pairs = parse_results(results).select("user_id", "url").distinct()
+    scored = (
+        pairs.join(user_vectors.select("user_id", F.col("features").alias("u")), "user_id")
+        .join(link_vectors.select("url", F.col("features").alias("l")), "url")
+        .select("user_id", "url", dot(F.col("u"), F.col("l")).alias("rating"))
+    )
+    return scored.where((F.col("rating") >= 0) & ~F.isnan("rating"))
+
+
 def kept_stale_users(
     old: DataFrame, new: DataFrame, share_log: DataFrame, user_vectors: DataFrame
 ) -> DataFrame:
@@ -126,6 +142,14 @@ WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM stored_results
 GROUP BY user_id
 """
 
+RATED_STORED_LINKS_SQL = f"""
+SELECT user_id, url, rating FROM (
+    SELECT p.user_id, p.url, list_dot_product(u.features::DOUBLE[], l.features::DOUBLE[]) AS rating
+    FROM (SELECT DISTINCT user_id, url FROM ({PARSED_STORED_RESULTS_SQL})) p
+    JOIN user_vectors u ON u.user_id = p.user_id JOIN link_vectors l ON l.url = p.url
+) WHERE rating >= 0 AND NOT isnan(rating)
+"""
+
 STALE_RESULTS_SQL = f"""
 SELECT p.user_id, p.position, p.url FROM ({PARSED_STORED_RESULTS_SQL}) p
 WHERE EXISTS (SELECT 1 FROM share_log s WHERE s.user_id = p.user_id AND s.url = p.url)

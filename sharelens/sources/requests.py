@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from sharelens.functions.request_checks import links_array, parsed_body, rejection_reason
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 
 class IngestResult(NamedTuple):
     """Share-log rows of the valid requests, and the rejected requests."""
@@ -21,13 +23,20 @@ def check_requests(requests: DataFrame) -> DataFrame:
     """Add the parsed body ``v``, the ``links`` array and the rejection ``reason``.
 
     ``requests`` has ``request_id``, ``received_at`` and ``body``. The body is
-    parsed once; both outputs of :func:`ingest_requests` reuse this column.
+    parsed once; both outputs of :func:`ingest_requests` reuse this column. Of a
+    key that an object repeats, the last value counts.
     """
-    return (
-        requests.withColumn("v", parsed_body("body"))
-        .withColumn("links", links_array("v"))
-        .withColumn("reason", rejection_reason("v", "links"))
-    )
+    conf = requests.sparkSession.conf
+    before = conf.get(_REPEATED_KEYS, None)
+    conf.set(_REPEATED_KEYS, "true")  # read when the column is resolved, not when it is computed
+    try:
+        parsed = requests.withColumn("v", parsed_body("body"))
+    finally:
+        if before is None:
+            conf.unset(_REPEATED_KEYS)
+        else:
+            conf.set(_REPEATED_KEYS, before)
+    return parsed.withColumn("links", links_array("v")).withColumn("reason", rejection_reason("v", "links"))
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:

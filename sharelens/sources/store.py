@@ -2,20 +2,25 @@
 
 Layout under ``root``::
 
-    manifest/                         one row per committed version
-    share_log/gen=<g>/batch=<b>/      share-log rows appended by batch b
-    <table>/v=<n>/                    complete snapshot n of a table
-
-A snapshot is listed in the manifest only after it is completely written, and
-readers take the newest listed version, so they never see a half-written
-table. Appends are keyed by batch id and overwrite their own folder, so a
-replayed batch writes the same rows once. A reset starts a new, empty log
-generation and an empty results snapshot; nothing is deleted.
+    manifest/                                    one row per committed version
+    share_log/gen=<g>/source=<s>/batch=<b>/      share-log rows of batch b of source s
+    quarantine/gen=<g>/source=<s>/batch=<b>/     its rejected requests
+    <table>/<snapshot>/                          a complete snapshot of a table
+
+Every snapshot is written to a folder of its own and listed in the manifest
+only when it is complete. Readers always look the newest one up there, so they
+never see a half-written table, and several writers can share a store: none
+overwrites what another has published. Appends are keyed by their source and
+batch, so a replayed batch writes the same rows once and two sources never meet
+in one folder. A reset starts a new, empty log generation and an empty results
+snapshot; nothing is deleted.
 """
 
 from __future__ import annotations
 
+import hashlib
 import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +34,7 @@ MANIFEST = StructType(
         StructField("table_name", StringType()),
         StructField("version", LongType()),
         StructField("committed_ms", LongType()),
+        StructField("folder", StringType()),
     ]
 )
 
@@ -41,8 +47,6 @@ class ShareStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        # Versions this object committed itself; other versions come from the manifest.
-        self._committed: dict[str, int] = {}
 
     # -- manifest -----------------------------------------------------------------
     def _read_or_none(self, path: str, schema: StructType) -> DataFrame | None:
@@ -53,40 +57,41 @@ class ShareStore:
                 return None
             raise
 
-    def latest_version(self, table: str) -> int | None:
-        if table in self._committed:
-            return self._committed[table]
+    def _latest(self, table: str) -> tuple[int, str | None] | None:
+        """Version and folder of the newest commit of ``table``; of two with one number, the later one."""
         manifest = self._read_or_none(f"{self.root}/manifest", MANIFEST)
         if manifest is None:
             return None
-        row = manifest.where(F.col("table_name") == table).agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+        newest = F.max(F.struct("version", "committed_ms", "folder"))
+        row = manifest.where(F.col("table_name") == table).agg(newest.alias("newest")).first()["newest"]
+        return None if row is None else (row["version"], row["folder"])
+
+    def latest_version(self, table: str) -> int | None:
+        latest = self._latest(table)
+        return None if latest is None else latest[0]
 
-    def _commit(self, table: str, version: int) -> None:
-        row = self.spark.createDataFrame([(table, version, int(time.time() * 1000))], MANIFEST)
+    def _commit(self, table: str, folder: str | None = None) -> int:
+        version = (self.latest_version(table) or 0) + 1
+        row = self.spark.createDataFrame([(table, version, int(time.time() * 1000), folder)], MANIFEST)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
-        self._committed[table] = version
+        return version
 
     # -- snapshots ----------------------------------------------------------------
-    def write_snapshot(self, table: str, df: DataFrame, version: int | None = None) -> int:
+    def write_snapshot(self, table: str, df: DataFrame) -> int:
         """Write ``df`` as a complete new version of ``table`` and commit it."""
-        if version is None:
-            latest = self.latest_version(table)
-            version = 0 if latest is None else latest + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/{table}/v={version}")
-        self._commit(table, version)
-        return version
-
-    def read_snapshot(self, table: str, schema: StructType, version: int | None = None) -> DataFrame:
-        """The newest committed version of ``table`` (or ``version``); empty if none."""
-        if version is None:
-            version = self.latest_version(table)
-        if version is None:
+        folder = uuid.uuid4().hex
+        df.write.parquet(f"{self.root}/{table}/{folder}")
+        return self._commit(table, folder)
+
+    def read_snapshot(self, table: str, schema: StructType) -> DataFrame:
+        """The newest committed version of ``table``; empty if none."""
+        latest = self._latest(table)
+        if latest is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/v={version}")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{table}/{latest[1]}")
 
-    def write_results(self, results: DataFrame, version: int | None = None) -> int:
-        return self.write_snapshot("results", results.select("user_id", "result_json"), version)
+    def write_results(self, results: DataFrame) -> int:
+        return self.write_snapshot("results", results.select("user_id", "result_json"))
 
     def results(self) -> DataFrame:
         return self.read_snapshot("results", RESULTS)
@@ -101,42 +106,49 @@ class ShareStore:
     def log_generation(self) -> int:
         return self.latest_version(_LOG_GENERATION) or 0
 
-    def _log_dir(self) -> str:
-        return f"{self.root}/share_log/gen={self.log_generation()}"
+    def _batch_dir(self, kind: str, batch_id: int, source: str) -> str:
+        key = hashlib.sha256(source.encode()).hexdigest()[:32]
+        return f"{self.root}/{kind}/gen={self.log_generation()}/source={key}/batch={batch_id}"
+
+    def append_log(self, rows: DataFrame, batch_id: int, source: str) -> None:
+        """Write the rows of one batch of ``source``; writing the same batch again replaces it.
 
-    def append_log(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the rows of one batch; writing the same batch again replaces it."""
-        rows.select(*SHARE_LOG.fieldNames()).write.mode("overwrite").parquet(
-            f"{self._log_dir()}/batch={batch_id}"
-        )
+        ``source`` names where the batch numbers come from, such as a stream's
+        checkpoint folder.
+        """
+        path = self._batch_dir("share_log", batch_id, source)
+        rows.select(*SHARE_LOG.fieldNames()).write.mode("overwrite").parquet(path)
 
-    def log_batch(self, batch_id: int) -> DataFrame:
+    def log_batch(self, batch_id: int, source: str) -> DataFrame:
         """The rows one batch appended to the log."""
-        return self.spark.read.schema(SHARE_LOG).parquet(f"{self._log_dir()}/batch={batch_id}")
+        return self.spark.read.schema(SHARE_LOG).parquet(self._batch_dir("share_log", batch_id, source))
 
-    def quarantine(self, rejected: DataFrame, batch_id: int) -> None:
+    def quarantine(self, rejected: DataFrame, batch_id: int, source: str) -> None:
         """Keep the rejected requests of one batch with their reasons."""
-        rejected.select(*REJECTED.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/quarantine/gen={self.log_generation()}/batch={batch_id}"
-        )
+        path = self._batch_dir("quarantine", batch_id, source)
+        rejected.select(*REJECTED.fieldNames()).write.mode("overwrite").parquet(path)
 
     def share_log(self) -> DataFrame:
-        df = self._read_or_none(self._log_dir(), SHARE_LOG)
-        if df is None:
-            return self.spark.createDataFrame([], SHARE_LOG)
-        return df.select(*SHARE_LOG.fieldNames())
+        return self._batches("share_log", SHARE_LOG)
 
     def quarantined(self) -> DataFrame:
-        df = self._read_or_none(f"{self.root}/quarantine/gen={self.log_generation()}", REJECTED)
+        return self._batches("quarantine", REJECTED)
+
+    def _batches(self, kind: str, schema: StructType) -> DataFrame:
+        df = self._read_or_none(f"{self.root}/{kind}/gen={self.log_generation()}", schema)
         if df is None:
-            return self.spark.createDataFrame([], REJECTED)
-        return df.select(*REJECTED.fieldNames())
+            return self.spark.createDataFrame([], schema)
+        return df.select(*schema.fieldNames())
 
     # -- reset ----------------------------------------------------------------------
-    def reset(self) -> None:
-        """Empty the share log and the results, keeping their schemas.
+    def stream_name(self, source: str) -> str:
+        """Name of a stream that writes to this store, by which a reset finds it."""
+        return f"{self.root}#{source}"
 
-        Running streams that write to this store must be stopped first.
-        """
-        self._commit(_LOG_GENERATION, self.log_generation() + 1)
+    def reset(self) -> None:
+        """Stop this session's streams into the store, then empty its log and results, keeping their schemas."""
+        for query in self.spark.streams.active:
+            if query.name and query.name.startswith(self.stream_name("")):
+                query.stop()
+        self._commit(_LOG_GENERATION)
         self.write_results(self.spark.createDataFrame([], RESULTS))

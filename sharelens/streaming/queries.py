@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sharelens.operators.results import upsert_results
 from sharelens.operators.shares import link_stats
+from sharelens.plans.recommend import materialize
 from sharelens.sources.requests import check_requests, rejected_requests, valid_rows
 from sharelens.sources.store import ShareStore
 from sharelens.streaming.changelog import ChangeLog
@@ -91,25 +92,28 @@ def stream_link_stats(log_stream: DataFrame, root: str, checkpoint: str, availab
     return _start(_newest_per_pair(log_stream), sink, checkpoint, "update", available_now, name)
 
 
-def _ingest_batch(store: ShareStore, requests: DataFrame, batch_id: int) -> int:
+def _ingest_batch(store: ShareStore, requests: DataFrame, batch_id: int, source: str) -> int:
     """Append a batch's valid rows to the log and quarantine its rejects; return rows appended."""
     checked = check_requests(requests).persist()
     try:
-        store.append_log(valid_rows(checked), batch_id)
-        store.quarantine(rejected_requests(checked), batch_id)
+        store.append_log(valid_rows(checked), batch_id, source)
+        store.quarantine(rejected_requests(checked), batch_id, source)
     finally:
         checked.unpersist()
-    return store.log_batch(batch_id).count()
+    return store.log_batch(batch_id, source).count()
 
 
 def stream_ingest(request_stream: DataFrame, store: ShareStore, checkpoint: str, available_now: bool = False,
                   name: str | None = None) -> StreamingQuery:
-    """Ingest raw share requests into the store's log, quarantining rejected ones."""
+    """Ingest raw share requests into the store's log, quarantining rejected ones.
+
+    Without a ``name`` the stream gets one by which a reset of the store stops it.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _ingest_batch(store, batch, batch_id)
+        _ingest_batch(store, batch, batch_id, checkpoint)
 
-    return _start(request_stream, sink, checkpoint, "append", available_now, name)
+    return _start(request_stream, sink, checkpoint, "append", available_now, name or store.stream_name(checkpoint))
 
 
 def stream_refresh(request_stream: DataFrame, store: ShareStore, checkpoint: str,
@@ -120,13 +124,14 @@ def stream_refresh(request_stream: DataFrame, store: ShareStore, checkpoint: str
     ``recommend`` maps the whole share log to one result document per user
     (``user_id, result_json``). Micro-batches run one at a time, so input that
     arrives during a run is folded into the next one; a batch that adds no
-    share runs nothing.
+    share runs nothing. Without a ``name`` the stream gets one by which a reset
+    of the store stops it.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if _ingest_batch(store, batch, batch_id) == 0:
+        if _ingest_batch(store, batch, batch_id, checkpoint) == 0:
             return
-        docs = recommend(store.share_log())
+        docs = materialize(recommend(store.share_log()))  # read twice below, scored once
         store.write_results(upsert_results(store.results(), docs, stale))
 
-    return _start(request_stream, sink, checkpoint, "append", available_now, name)
+    return _start(request_stream, sink, checkpoint, "append", available_now, name or store.stream_name(checkpoint))
