@@ -2,8 +2,10 @@
 
 Every job takes ``(spark, tables_dir)``, reads the Parquet tables it needs from
 ``tables_dir`` with their fixed schemas, and returns a DataFrame. Jobs that
-publish tables write them into a fresh share store under the session's shared
-checkpoint folder and return what they wrote.
+publish tables write them into the share store that ``sharelens.store.dir`` names,
+or into a new one under the session's shared checkpoint folder, and return what
+the store then holds. Jobs that first load a store from given tables always use a
+new one, so they never replace what is published.
 """
 
 from __future__ import annotations
@@ -23,8 +25,7 @@ from sharelens.operators.ranking import scale_signals as scale
 from sharelens.plans import evaluation
 from sharelens.plans.recommend import materialize, recommend_with_factors as recommend_given
 from sharelens.plans.recommend import recommend_all as recommend_trained
-from sharelens.schemas import SHARE_LOG
-from sharelens.session import scratch_dir
+from sharelens.session import scratch_dir, store_root
 from sharelens.sources import requests as ingest
 from sharelens.sources import wide_rows
 from sharelens.sources.store import ShareStore
@@ -50,9 +51,37 @@ def _given(spark: SparkSession, tables_dir: str, config: RecommenderConfig = DEF
     return recommend_given(_log(spark, tables_dir), users_v, links_v, config, only_users)
 
 
-def new_store(spark: SparkSession) -> ShareStore:
-    """A share store in a new folder of its own under the checkpoint root."""
-    return ShareStore(spark, scratch_dir(spark, "store"))
+def lasting_store(spark: SparkSession) -> ShareStore:
+    """The store that jobs publish to, run after run; a new one when the session names none."""
+    return ShareStore(spark, store_root(spark))
+
+
+def loaded_store(spark: SparkSession, tables_dir: str) -> ShareStore:
+    """A new store that holds the given share log and stored results."""
+    store = ShareStore(spark, scratch_dir(spark, "store"))
+    store.append_log(_log(spark, tables_dir), batch_id=0, source=f"{tables_dir}/share_log")
+    store.write_results(_stored(spark, tables_dir))
+    return store
+
+
+def _ingest(store: ShareStore, tables_dir: str) -> None:
+    """Take the given share requests into the store; taking them in again changes nothing."""
+    checked = materialize(ingest.check_requests(read_table(store.spark, tables_dir, "share_requests")))
+    source = f"{tables_dir}/share_requests"
+    store.append_log(ingest.valid_rows(checked), batch_id=0, source=source)
+    store.quarantine(ingest.rejected_requests(checked), batch_id=0, source=source)
+
+
+def _publish(store: ShareStore, new_docs: DataFrame, stale: str = DEFAULT.stale) -> DataFrame:
+    """Merge a run's documents into the store's results; ``new_docs`` must be materialised, since it is read twice."""
+    store.write_results(results.upsert_results(store.results(), new_docs, stale))
+    return store.results()
+
+
+def _publish_from_log(spark: SparkSession, store: ShareStore, tables_dir: str) -> DataFrame:
+    """Recommend from the store's whole log with the given factors and publish."""
+    users_v, links_v = _vectors(spark, tables_dir)
+    return _publish(store, materialize(render_docs(recommend_given(store.share_log(), users_v, links_v).ranked)))
 
 
 # -- wide rows ------------------------------------------------------------------------
@@ -93,7 +122,7 @@ def backfill_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = shares.backfill_shares(
         _log(spark, tables_dir), wide_rows.link_cell_versions(read_table(spark, tables_dir, "user_rows"))
     )
-    store = new_store(spark)
+    store = lasting_store(spark)
     store.write_shares(merged)
     return store.shares()
 
@@ -103,11 +132,8 @@ def backfill_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_share_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share-log rows of the valid requests, appended to the store's log; rejects quarantined."""
-    requests = read_table(spark, tables_dir, "share_requests")
-    checked = materialize(ingest.check_requests(requests))
-    store = new_store(spark)
-    store.append_log(ingest.valid_rows(checked), batch_id=0)
-    store.quarantine(ingest.rejected_requests(checked), batch_id=0)
+    store = lasting_store(spark)
+    _ingest(store, tables_dir)
     return store.share_log()
 
 
@@ -126,7 +152,7 @@ def rejected_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current share per user and URL, written to the store as a complete snapshot."""
-    store = new_store(spark)
+    store = lasting_store(spark)
     store.write_shares(_shares(spark, tables_dir))
     return store.shares()
 
@@ -230,7 +256,7 @@ def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored unseen pairs with a rating of at least 0."""
-    return scoring.filter_predictions(score_pairs(spark, tables_dir), 0.0)
+    return _scores(spark, tables_dir, 0.0)
 
 
 def predict_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,8 +268,7 @@ def predict_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     users = materialize(factors.users)
     links = materialize(factors.links)
-    scored = scoring.block_scores(users, links, shares.seen_pairs(cur), DEFAULT, None)
-    return scoring.filter_predictions(scored, 0.0)
+    return scoring.block_scores(users, links, shares.seen_pairs(cur), DEFAULT, 0.0)
 
 
 # -- ids and model --------------------------------------------------------------------
@@ -279,8 +304,7 @@ def recommend_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, score, cut, rerank and publish; returns the ranked rows."""
     recs, _ = recommend_trained(_log(spark, tables_dir), DEFAULT)
     ranked = materialize(recs.ranked)
-    store = new_store(spark)
-    store.write_results(results.upsert_results(store.results(), render_docs(ranked), DEFAULT.stale))
+    _publish(lasting_store(spark), render_docs(ranked))
     return ranked
 
 
@@ -292,6 +316,20 @@ def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.select_model(_log(spark, tables_dir), config=DEFAULT)
 
 
+def recommend_with_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pick the settings that best predict hidden shares, retrain with them on all shares, and publish.
+
+    Every setting tried and its hit rate are kept in the store's table ``model_trials``.
+    """
+    log, store = _log(spark, tables_dir), lasting_store(spark)
+    trials = materialize(evaluation.select_model(log, config=DEFAULT))
+    store.write_snapshot("model_trials", trials)
+    recs, _ = recommend_trained(log, evaluation.best_settings(trials, DEFAULT))
+    ranked = materialize(recs.ranked)
+    _publish(store, render_docs(ranked))
+    return ranked
+
+
 # -- scoring and ranking with given factors -------------------------------------------
 
 
@@ -339,10 +377,7 @@ def render_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_with_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Results of the whole job with given factors, published as a complete snapshot."""
-    new_docs = render_docs(_given(spark, tables_dir).ranked)
-    store = new_store(spark)
-    store.write_results(results.upsert_results(store.results(), new_docs, DEFAULT.stale))
-    return store.results()
+    return _publish(lasting_store(spark), materialize(render_docs(_given(spark, tables_dir).ranked)))
 
 
 def recommend_continuous_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -367,11 +402,9 @@ def parse_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _upsert(spark: SparkSession, tables_dir: str, stale: str) -> DataFrame:
-    new_docs = render_docs(_given(spark, tables_dir).ranked)
-    store = new_store(spark)
+    store = ShareStore(spark, scratch_dir(spark, "store"))
     store.write_results(_stored(spark, tables_dir))
-    store.write_results(results.upsert_results(store.results(), new_docs, stale))
-    return store.results()
+    return _publish(store, materialize(render_docs(_given(spark, tables_dir).ranked)), stale)
 
 
 def upsert_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -403,7 +436,12 @@ def stale_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def result_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return results.result_changes(_stored(spark, tables_dir), _given(spark, tables_dir).ranked)
+    return results.result_changes(_stored(spark, tables_dir), materialize(_given(spark, tables_dir).ranked))
+
+
+def rate_stored_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of stored results that the current factors still support, with their ratings."""
+    return results.rate_stored_links(_stored(spark, tables_dir), *_vectors(spark, tables_dir))
 
 
 def result_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -419,28 +457,17 @@ def kept_stale_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def requests_to_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw requests to published results: ingest, then the job with given factors."""
-    store = new_store(spark)
-    checked = materialize(ingest.check_requests(read_table(spark, tables_dir, "share_requests")))
-    store.append_log(ingest.valid_rows(checked), batch_id=0)
-    store.quarantine(ingest.rejected_requests(checked), batch_id=0)
-    users_v, links_v = _vectors(spark, tables_dir)
-    new_docs = render_docs(recommend_given(store.share_log(), users_v, links_v, DEFAULT).ranked)
-    store.write_results(results.upsert_results(store.results(), new_docs, DEFAULT.stale))
-    return store.results()
+    store = lasting_store(spark)
+    _ingest(store, tables_dir)
+    return _publish_from_log(spark, store, tables_dir)
 
 
 def reset_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the log and results into a store, reset it, and count rows before and after."""
-    store = new_store(spark)
-    store.append_log(_log(spark, tables_dir), batch_id=0)
-    store.write_results(_stored(spark, tables_dir))
+    store = loaded_store(spark, tables_dir)
     before = {"share_log": store.share_log().count(), "results": store.results().count()}
-    for query in spark.streams.active:
-        if query.name and query.name.startswith(store.root):
-            query.stop()
     store.reset()
     after = {"share_log": store.share_log().count(), "results": store.results().count()}
-    assert store.share_log().schema == SHARE_LOG
     return spark.createDataFrame(
         [(name, before[name], after[name]) for name in ("share_log", "results")],
         "table_name string, rows_before bigint, rows_after bigint",

@@ -19,12 +19,6 @@ from pyspark.sql import functions as F
 
 from sharelens.config import RecommenderConfig
 
-def enrich_predictions(top: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each recommended link's title, freshness and popularity to its rating."""
-    return top.join(links, "url", "inner").select(
-        "user_id", "url", "title", "latest_shared", "shared_times", "rating", *[c for c in top.columns if c == "rank"]
-    )
-
 
 def _interest(config: RecommenderConfig) -> Column:
     if config.interest == "index":

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.config import RecommenderConfig
-from sharelens.functions.results_json import render_results
 from sharelens.operators.model import Factors, train_factors
 from sharelens.operators.ranking import rerank
 from sharelens.operators.scoring import block_top_k, top_k, vectored_links, vectored_users
@@ -108,8 +107,3 @@ def recommend_all(
     user_f = materialize(factors.users)
     link_f = materialize(factors.links)
     return recommend_from_shares(shares, user_f, link_f, config), Factors(user_f, link_f)
-
-
-def results_of(recs: Recommendations) -> DataFrame:
-    """One JSON result document per user with at least one ranked link."""
-    return render_results(recs.ranked)

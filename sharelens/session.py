@@ -25,17 +25,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def store_root(spark: SparkSession) -> str:
-    """Root folder of the share store used by the packaged jobs.
-
-    ``sharelens.store.dir`` when set, else a folder under the checkpoint root.
-    """
-    root = spark.conf.get(STORE_DIR_KEY, None)
-    if root:
-        return root.rstrip("/")
-    return f"{checkpoint_root(spark)}/sharelens-store"
-
-
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the checkpoint root."""
     return f"{checkpoint_root(spark)}/sharelens-{purpose}-{uuid.uuid4().hex}"
+
+
+def store_root(spark: SparkSession) -> str:
+    """Folder of the share store that jobs publish to: ``sharelens.store.dir``, or a new one when it is unset."""
+    root = spark.conf.get(STORE_DIR_KEY, None)
+    return root.rstrip("/") if root else scratch_dir(spark, "store")

@@ -2,8 +2,10 @@
 
 Every job takes ``(spark, tables_dir)``, reads the table as a file stream
 (every file present is an arrival), runs until the input available at start
-is processed, and returns the table it maintains. Its store and checkpoint
-live in a new folder under the session's shared checkpoint folder.
+is processed, and returns the table it maintains. Requests go into the store
+that ``sharelens.store.dir`` names, where a later run goes on from the last
+one's checkpoint; other tables, and a store that the session does not name, live
+in a new folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sharelens.config import RecommenderConfig
 from sharelens.functions.results_json import render_results
-from sharelens.jobs import RESULTS_FROM_REQUESTS_SQL, new_store
+from sharelens.jobs import RESULTS_FROM_REQUESTS_SQL, lasting_store
 from sharelens.plans.recommend import recommend_all, recommend_with_factors
 from sharelens.session import scratch_dir
 from sharelens.sources.tables import read_table, stream_table
@@ -60,7 +62,7 @@ def stream_link_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The share log built by ingesting share requests read as a stream."""
-    store = new_store(spark)
+    store = lasting_store(spark)
     requests = stream_table(spark, tables_dir, "share_requests")
     _run(queries.stream_ingest(requests, store, f"{store.root}/_checkpoint/ingest", True))
     return store.share_log()
@@ -68,7 +70,7 @@ def stream_ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_on_new_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Results table after streaming requests in and retraining after each batch with new shares."""
-    store = new_store(spark)
+    store = lasting_store(spark)
 
     def recommend(share_log: DataFrame) -> DataFrame:
         recs, _ = recommend_all(share_log, DEFAULT)
@@ -82,7 +84,7 @@ def refresh_on_new_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_with_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Results table after streaming requests in, with given factors standing in for training."""
-    store = new_store(spark)
+    store = lasting_store(spark)
     user_vectors = read_table(spark, tables_dir, "user_vectors")
     link_vectors = read_table(spark, tables_dir, "link_vectors")
 

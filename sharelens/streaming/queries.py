@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sharelens.operators.results import upsert_results
-from sharelens.operators.shares import link_stats
+from sharelens.operators.shares import current_shares, link_stats
 from sharelens.plans.recommend import materialize
 from sharelens.sources.requests import check_requests, rejected_requests, valid_rows
 from sharelens.sources.store import ShareStore
@@ -29,13 +29,6 @@ from sharelens.streaming.changelog import ChangeLog
 from sharelens.schemas import LINKS, SHARES
 
 
-def _newest_per_pair(share_log: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("shared_at", "request_id", "pos", "title")).alias("w")
-    return share_log.groupBy("user_id", "url").agg(newest).select(
-        "user_id", "url", F.col("w.title").alias("title"), F.col("w.shared_at").alias("shared_at")
-    )
-
-
 def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str,
            available_now: bool, name: str | None) -> StreamingQuery:
     writer = (
@@ -65,7 +58,7 @@ def stream_shares(log_stream: DataFrame, root: str, checkpoint: str, available_n
     Read the result with ``share_changes(spark, root).current()``.
     """
     changes = share_changes(log_stream.sparkSession, root)
-    return _start(_newest_per_pair(log_stream), changes.write, checkpoint, "update", available_now, name)
+    return _start(current_shares(log_stream), changes.write, checkpoint, "update", available_now, name)
 
 
 def stream_link_stats(log_stream: DataFrame, root: str, checkpoint: str, available_now: bool = False,
@@ -89,7 +82,7 @@ def stream_link_stats(log_stream: DataFrame, root: str, checkpoint: str, availab
         )
         links_log.write(link_stats(touched), batch_id)
 
-    return _start(_newest_per_pair(log_stream), sink, checkpoint, "update", available_now, name)
+    return _start(current_shares(log_stream), sink, checkpoint, "update", available_now, name)
 
 
 def _ingest_batch(store: ShareStore, requests: DataFrame, batch_id: int, source: str) -> int:
