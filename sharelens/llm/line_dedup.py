@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharelens.llm.cuckoo import CuckooFilter
+from sharelens.llm.distributed import materialised
 
 SHARDS = 256
 # A line of very many documents is looked up in so many tasks, each with a copy of the shard's filter.
@@ -175,9 +176,10 @@ class LineIndex:
         Of all documents in ``docs`` that hold a repeated line, the one with the
         largest doc_id keeps it.
         """
-        maybe = self._maybe_repeated(line_references(docs, self.min_chars))
+        maybe = materialised(self._maybe_repeated(line_references(docs, self.min_chars)))
         keepers = maybe.groupBy("line").agg(F.max("doc_id").alias("keeper"))
         repeated = self.counts().where(F.col("n_docs") >= self.min_docs).join(keepers, "line").select("line", "keeper")
+        repeated = materialised(repeated)  # a plain join of two tables: a line of very many documents is split over tasks
         lost = maybe.join(repeated, "line").where("doc_id <> keeper")
         return lost.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
