@@ -84,16 +84,22 @@ class ImpactIndex:
                 break
         for query, members in zip(queries, possible):
             members = np.flatnonzero(members)
-            exact = self.vectors[members] @ query
+            exact = self._exact(members, query)
             if len(exact) > k:
                 enough = np.partition(exact, len(exact) - k)[len(exact) - k]
                 members, exact = members[exact >= enough], exact[exact >= enough]
             order = np.lexsort((self.ids[members], -exact))[:k]
             yield self.ids[members[order]], exact[order]
 
+    def _exact(self, members: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Inner products as whole numbers; doubles would round those above 2^53."""
+        if self.vectors.dtype == np.float32:
+            return self.vectors[members] @ query
+        return self.vectors[members].astype(np.int64) @ query.astype(np.int64)
+
 
 def _number_type(*matrices: np.ndarray) -> type:
-    """Single precision where every inner product is exact in it, else double."""
+    """Type to score in: single precision where every inner product is exact in it, else double."""
     largest = [float(np.abs(m).max(initial=0.0)) for m in matrices]
     return np.float32 if largest[0] * largest[1] * matrices[0].shape[1] < 1 << 24 else np.float64
 
@@ -103,7 +109,7 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both tables come from :func:`quantised`. Fewer rows than ``k`` are all
     returned. Vectors of different lengths are compared as if the shorter one
-    ended in zeros. Scores are exact while they stay under 2^53.
+    ended in zeros. Scores are exact while they fit a long.
     """
     shape = index.agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("vector")).alias("width")).first()
     rows, width = shape["rows"], shape["width"] or 1
