@@ -43,15 +43,13 @@ class RecommenderConfig:
     item_block_rows: int = 1 << 18
     scores_per_chunk: int = 1 << 22
     # User and link blocks of the ALS fit; each alternating step runs one task
-    # per block. None: the session's default parallelism, at least 10.
+    # per block. None: enough for RATINGS_PER_BLOCK ratings each, at least 10.
     als_blocks: int | None = None
-    # How the factorisation is solved. "blocked": Spark ML's ALS, one task per
-    # block of users or links. "aggregated": the same normal equations summed
-    # per rating with map-side combining, so no single user or link lands in
-    # one task. "auto": aggregated once one user or link holds at least
-    # hot_key_rows ratings and more than an even block's share of them.
-    als_solver: str = "auto"
-    hot_key_rows: int = 1 << 20
+    # How the factorisation is solved, at any size. "blocked": Spark ML's ALS,
+    # one task per block of users or links. "aggregated": the same normal
+    # equations summed per rating with map-side combining, so that no single
+    # user or link lands in one task; slower on small data.
+    als_solver: str = "blocked"
 
     def __post_init__(self) -> None:
         if self.scaling not in ("integer", "continuous"):
@@ -62,7 +60,7 @@ class RecommenderConfig:
             raise ValueError(f"stale must be 'keep' or 'drop', not {self.stale!r}")
         if self.top_k < 1:
             raise ValueError("top_k must be at least 1")
-        if self.als_solver not in ("auto", "blocked", "aggregated"):
-            raise ValueError(f"als_solver must be 'auto', 'blocked' or 'aggregated', not {self.als_solver!r}")
+        if self.als_solver not in ("blocked", "aggregated"):
+            raise ValueError(f"als_solver must be 'blocked' or 'aggregated', not {self.als_solver!r}")
         if self.als_blocks is not None and self.als_blocks < 1:
             raise ValueError("als_blocks must be at least 1")

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from sharelens.config import RecommenderConfig
 from sharelens.operators import ids, shares
-from sharelens.operators.model import als_blocks, train_factors
+from sharelens.operators.model import RATINGS_PER_BLOCK, als_blocks, train_factors
 from sharelens.schemas import SHARE_LOG
 
 
@@ -45,9 +46,10 @@ def test_empty_ratings_fit_nothing(spark):
     assert train_factors(empty) is None
 
 
-def test_als_blocks_follow_the_config_or_the_cluster(spark):
-    assert als_blocks(spark, RecommenderConfig(als_blocks=3)) == 3
-    assert als_blocks(spark, RecommenderConfig()) == max(10, spark.sparkContext.defaultParallelism)
+def test_als_blocks_follow_the_config_or_the_ratings():
+    assert als_blocks(1000, RecommenderConfig(als_blocks=3)) == 3
+    assert als_blocks(1000, RecommenderConfig()) == 10
+    assert als_blocks(100 * RATINGS_PER_BLOCK, RecommenderConfig()) == 100
 
 
 def test_factors_with_few_blocks_solve_the_normal_equations(spark):
@@ -123,15 +125,10 @@ def test_aggregated_solver_on_the_share_log(spark, data_root):
     _assert_normal_equations(users, links, rows, config)
 
 
-def test_hot_keys_choose_the_aggregated_solver():
-    from sharelens.operators.model import use_aggregated
-
-    auto = RecommenderConfig(hot_key_rows=100)
-    assert use_aggregated(auto, hottest=400, total=1000, blocks=10)
-    assert not use_aggregated(auto, hottest=90, total=1000, blocks=10)
-    assert not use_aggregated(auto, hottest=100, total=1000, blocks=10)
-    assert use_aggregated(RecommenderConfig(als_solver="aggregated"), hottest=1, total=1000, blocks=10)
-    assert not use_aggregated(RecommenderConfig(als_solver="blocked"), hottest=900, total=1000, blocks=10)
+def test_the_solver_is_only_ever_chosen_by_the_config():
+    assert RecommenderConfig().als_solver == "blocked"
+    with pytest.raises(ValueError):
+        RecommenderConfig(als_solver="auto")
 
 
 def test_initial_factors_are_unit_length_and_repeatable(spark):
