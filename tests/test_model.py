@@ -143,3 +143,25 @@ def test_initial_factors_are_unit_length_and_repeatable(spark):
         assert np.array_equal(vec, again[key])
     other = {r.uid: np.asarray(r.features) for r in initial_factors(ids_df, "uid", 6, 8).collect()}
     assert not np.allclose(first[0], other[0])
+
+
+def test_recommendations_of_the_best_model_keep_a_stored_result(spark, data_root, tmp_path):
+    from sharelens import jobs
+    from sharelens.sources.store import ShareStore
+
+    tables = str(data_root / "sf0.001")
+    store = ShareStore(spark, str(tmp_path / "store"))
+    store.write_results(spark.createDataFrame([("gone", "{}")], "user_id string, result_json string"))
+    spark.conf.set("sharelens.store.dir", store.root)
+    try:
+        rows = jobs.recommend_with_best_model(spark, tables).collect()
+    finally:
+        spark.conf.unset("sharelens.store.dir")
+    shared = {tuple(r) for r in spark.read.parquet(f"{tables}/share_log.parquet").select("user_id", "url").collect()}
+    assert rows and not shared & {(r.user_id, r.url) for r in rows}
+    assert all(r.rating >= 0 for r in rows)
+    positions = {}
+    for r in rows:
+        positions.setdefault(r.user_id, []).append(r.position)
+    assert all(sorted(p) == list(range(1, len(p) + 1)) and len(p) <= 20 for p in positions.values())
+    assert {r.user_id for r in store.results().collect()} == {*positions, "gone"}
