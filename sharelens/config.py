@@ -35,10 +35,10 @@ class RecommenderConfig:
     stale: str = "keep"
     # Scoring runs on a grid of user blocks x link blocks. The number of tasks
     # is the larger of twice the parallelism and (users x links) / pairs_per_task;
-    # the split between user and link blocks keeps the replicated factor volume
-    # smallest. A block never holds more than *_block_rows rows, and a task holds
+    # the split between user and link blocks keeps the volume of copied factors
+    # and returned rows smallest. A block never holds more than *_block_rows rows, and a task holds
     # at most scores_per_chunk scores at a time.
-    pairs_per_task: int = 1 << 28
+    pairs_per_task: int = 1 << 34
     user_block_rows: int = 1 << 16
     item_block_rows: int = 1 << 18
     scores_per_chunk: int = 1 << 22

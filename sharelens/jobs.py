@@ -19,12 +19,13 @@ from sharelens.config import RecommenderConfig
 from sharelens.functions.results_json import parse_results as parse_result_docs
 from sharelens.functions.results_json import render_results as render_docs
 from sharelens.functions import results_json
-from sharelens.operators import drift, freshness, ids, log_audit, ranking, results, scoring, shares, sketches
+from sharelens.operators import drift, freshness, ids, log_audit, ranking, results, scoring, shares, similar, sketches
 from sharelens.operators.model import factor_table, train_factors
 from sharelens.operators.ranking import scale_signals as scale
 from sharelens.plans import evaluation
 from sharelens.plans.recommend import materialize, recommend_with_factors as recommend_given
 from sharelens.plans.recommend import recommend_all as recommend_trained
+from sharelens.plans.recommend import recommend_new_users as recommend_new
 from sharelens.session import scratch_dir, store_root
 from sharelens.sources import requests as ingest
 from sharelens.sources import wide_rows
@@ -172,7 +173,8 @@ def enrich_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_links(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shares.distinct_links(enrich_shares(spark, tables_dir))
+    cur = _shares(spark, tables_dir)
+    return shares.distinct_links(cur, shares.link_stats(cur))
 
 
 def distinct_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -371,6 +373,16 @@ def factor_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.factor_coverage(_log(spark, tables_dir), users_v, links_v)
 
 
+def recommend_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked links for users who came after the last training, without retraining."""
+    return recommend_new(_log(spark, tables_dir), *_vectors(spark, tables_dir)).ranked
+
+
+def similar_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 links most like each link, to show beside it."""
+    return similar.similar_links(read_table(spark, tables_dir, "link_vectors"))
+
+
 def render_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return render_docs(_given(spark, tables_dir).ranked)
 
@@ -444,6 +456,12 @@ def rate_stored_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.rate_stored_links(_stored(spark, tables_dir), *_vectors(spark, tables_dir))
 
 
+def recommendation_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of the links shown to users they went on to share, by place in the document."""
+    lookups, stored = read_table(spark, tables_dir, "result_lookups"), read_table(spark, tables_dir, "stored_results")
+    return results.recommendation_uptake(lookups, stored, _log(spark, tables_dir))
+
+
 def result_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored result, the shares its user and its links received since it was written."""
     return freshness.result_freshness(read_table(spark, tables_dir, "stored_results"), _log(spark, tables_dir))
@@ -462,6 +480,21 @@ def requests_to_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish_from_log(spark, store, tables_dir)
 
 
+def refresh_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A scheduled run on a store with a log and results: take in new requests, rescore everyone, publish.
+
+    Returns the results that lookups read from then on; ``updated`` marks the
+    documents of this run.
+    """
+    store = loaded_store(spark, tables_dir)
+    _ingest(store, tables_dir)
+    users_v, links_v = _vectors(spark, tables_dir)
+    new_docs = materialize(render_docs(recommend_given(store.share_log(), users_v, links_v).ranked))
+    written = new_docs.select("user_id", F.lit(True).alias("new"))
+    published = _publish(store, new_docs).join(written, "user_id", "left")
+    return published.select("user_id", "result_json", F.coalesce("new", F.lit(False)).alias("updated"))
+
+
 def reset_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the log and results into a store, reset it, and count rows before and after."""
     store = loaded_store(spark, tables_dir)
@@ -507,6 +540,13 @@ RESULTS_FROM_REQUESTS_SQL = f"""
 WITH share_log AS ({ingest.INGESTED_ROWS_SQL})
 SELECT * FROM ({RENDERED_RESULTS_SQL})
 """
+REFRESHED_STORE_SQL = f"""
+WITH enlarged AS (SELECT * FROM share_log UNION ALL BY NAME SELECT * FROM ({ingest.INGESTED_ROWS_SQL})),
+new_docs AS (WITH share_log AS (SELECT * FROM enlarged) SELECT * FROM ({RENDERED_RESULTS_SQL}))
+SELECT user_id, result_json, true AS updated FROM new_docs
+UNION ALL
+SELECT user_id, result_json, false FROM stored_results WHERE user_id NOT IN (SELECT user_id FROM new_docs)
+"""
 RESET_COUNTS_SQL = """
 SELECT 'share_log' AS table_name, count(*) AS rows_before, 0::BIGINT AS rows_after FROM share_log
 UNION ALL

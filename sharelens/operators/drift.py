@@ -20,6 +20,18 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
 
 
+def _both_vectors(old: DataFrame, new: DataFrame, key: str, old_name: str, new_name: str) -> DataFrame:
+    """``key`` with its old and its new vector, where both exist.
+
+    They are joined on the key as a struct. The result is then dealt again by
+    the plain key when it joins the pairs, and adaptive execution can only split
+    a hot key of a join whose two sides were both dealt for it.
+    """
+    old = old.select(F.struct(key).alias("k"), F.col("features").alias(old_name))
+    new = new.select(F.struct(key).alias("k"), F.col("features").alias(new_name))
+    return old.join(new, "k").select(F.col(f"k.{key}").alias(key), old_name, new_name)
+
+
 def score_drift(
     pairs: DataFrame,
     old_users: DataFrame,
@@ -36,20 +48,15 @@ def score_drift(
     ``scored`` 0 and null statistics.
     """
     # One row per URL and per user on the factor side; a hot URL or heavy user
-    # is only hot on the pair side, which adaptive execution splits. Inner joins:
-    # a pair is scored only with all four vectors, and they keep the factor side
-    # partitioned by its key for the join with the pairs.
-    links = old_links.select("url", F.col("features").alias("old_l")).join(
-        new_links.select("url", F.col("features").alias("new_l")), "url"
-    )
-    users = old_users.select("user_id", F.col("features").alias("old_u")).join(
-        new_users.select("user_id", F.col("features").alias("new_u")), "user_id"
-    )
+    # is only hot on the pair side. Users join before URLs, so the sums per user
+    # are combined map-side and dealt anew instead of following the join on the user.
+    links = _both_vectors(old_links, new_links, "url", "old_l", "new_l")
+    users = _both_vectors(old_users, new_users, "user_id", "old_u", "new_u")
     scored = (
         pairs.select("user_id", "url")
         .distinct()
-        .join(links, "url", "left")
         .join(users, "user_id", "left")
+        .join(links, "url", "left")
         .select(
             "user_id",
             dot(F.col("old_u"), F.col("old_l")).alias("old_rating"),

@@ -92,6 +92,39 @@ def rate_stored_links(results: DataFrame, user_vectors: DataFrame, link_vectors:
     return scored.where((F.col("rating") >= 0) & ~F.isnan("rating"))
 
 
+def recommendation_uptake(lookups: DataFrame, results: DataFrame, share_log: DataFrame) -> DataFrame:
+    """Per user and link shown to them: where it stood, how often it was shown, and whether they shared it.
+
+    A lookup shows the links of the asked user's document (``user_id,
+    result_json, written_at``) unless the document is newer than the lookup. A
+    link is ``taken`` when its first share comes after its first showing,
+    ``known`` when it comes before or at the same time, and ``ignored`` when
+    there is none.
+    """
+    written = results.select("user_id", "written_at")
+    # Grouped by the document, not by the join's key: a user who asks very often
+    # can be split in the join and is then one row per map task.
+    views = (
+        lookups.join(written, "user_id")
+        .where("asked_at >= written_at")
+        .groupBy(F.struct("user_id", "written_at").alias("document"))
+        .agg(F.count(F.lit(1)).alias("shown"), F.min("asked_at").alias("first_shown"))
+        .select("document.user_id", "shown", "first_shown")
+    )
+    listed = parse_results(results).where("url is not null").groupBy("user_id", "url").agg(F.min("position").alias("position"))
+    first_shares = share_log.groupBy("user_id", "url").agg(F.min("shared_at").alias("first_shared"))
+    outcome = (
+        F.when(F.col("first_shared").isNull(), "ignored")
+        .when(F.timestamp_millis("first_shared") > F.col("first_shown"), "taken")
+        .otherwise("known")
+    )
+    return (
+        listed.join(views, "user_id")
+        .join(first_shares, ["user_id", "url"], "left")
+        .select("user_id", "url", "position", "shown", "first_shown", "first_shared", outcome.alias("outcome"))
+    )
+
+
 def kept_stale_users(
     old: DataFrame, new: DataFrame, share_log: DataFrame, user_vectors: DataFrame
 ) -> DataFrame:
@@ -178,3 +211,18 @@ SELECT user_id,
             ELSE 'no_candidate' END AS reason
 FROM stored_results WHERE user_id NOT IN (SELECT user_id FROM ({new_sql}))
 """
+
+RECOMMENDATION_UPTAKE_SQL = f"""
+WITH listed AS (SELECT user_id, url, min(position) AS position FROM ({PARSED_STORED_RESULTS_SQL}) WHERE url IS NOT NULL GROUP BY ALL),
+views AS (
+    SELECT l.user_id, count(*) AS shown, min(l.asked_at) AS first_shown
+    FROM result_lookups l JOIN stored_results r ON r.user_id = l.user_id AND l.asked_at >= r.written_at
+    GROUP BY l.user_id
+),
+first_shares AS (SELECT user_id, url, min(shared_at) AS first_shared FROM share_log GROUP BY ALL)
+SELECT listed.user_id, listed.url, position, shown, first_shown, first_shared,
+       CASE WHEN first_shared IS NULL THEN 'ignored'
+            WHEN first_shared * 1000 > epoch_us(first_shown) THEN 'taken' ELSE 'known' END AS outcome
+FROM listed JOIN views ON views.user_id = listed.user_id
+LEFT JOIN first_shares s ON s.user_id = listed.user_id AND s.url = listed.url
+"""

@@ -8,13 +8,14 @@ on a grid of tasks rather than as a join of pair rows:
   are bounded by the config; each block is one row holding arrays;
 * task ``t = ub * n_link_blocks + lb`` receives user block ``ub`` and link
   block ``lb``: user blocks are replicated once per link block and link
-  blocks once per user block, and both sides are hash-partitioned on ``t``
-  into the same number of partitions, so the join needs no further exchange
-  and every task runs in parallel;
+  blocks once per user block, and partition ``t`` of both sides holds exactly
+  task ``t``, so the join needs no further exchange and the work is even;
 * the already-shared pairs of a task are gathered on the same key;
 * each task multiplies its blocks with numpy in chunks, masks the shared
   pairs, and emits pairs, scores, or only each user's best ``k`` links.
 
+Only ids and factors travel; link columns are joined to the few links chosen.
+
 No pair table is ever shuffled. The shuffled volume is the factor blocks
 (times the other side's block count), the shared pairs, and for top-k at most
 ``k`` rows per user and link block; one task holds at most
@@ -25,7 +26,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -53,22 +54,25 @@ def vectored_links(links: DataFrame, link_vectors: DataFrame) -> DataFrame:
 
 
 class Grid(NamedTuple):
-    tasks: DataFrame  # t, user_ids, user_feats?, urls, item_feats?, payload..., seen_users, seen_urls
+    tasks: DataFrame  # t, user_ids, user_feats?, urls, item_feats?, seen_users, seen_urls
     n_tasks: int
 
 
-def grid_shape(n_users: int, n_items: int, parallelism: int, config: RecommenderConfig) -> tuple[int, int]:
+def grid_shape(
+    n_users: int, n_items: int, parallelism: int, config: RecommenderConfig, rows_per_user: int = 0
+) -> tuple[int, int]:
     """Numbers of user blocks and link blocks for ``n_users`` x ``n_items`` pairs.
 
     With T tasks, user blocks are copied once per link block and link blocks
-    once per user block, so the copied volume n_users * n_ib + n_items * n_ub
-    is least for n_ub = sqrt(T * n_users / n_items).
+    once per user block, and a task returns up to ``rows_per_user`` rows for each
+    of its users. The rows moved, n_users * n_ib * (1 + rows_per_user) + n_items *
+    n_ub, are fewest for n_ub = sqrt(T * n_users * (1 + rows_per_user) / n_items).
     """
     tasks = max(2 * parallelism, math.ceil(n_users * n_items / config.pairs_per_task))
-    n_ub = min(n_users, max(1, round(math.sqrt(tasks * n_users / n_items))))
-    n_ib = min(n_items, max(1, math.ceil(tasks / n_ub)))
-    n_ub = max(n_ub, math.ceil(n_users / config.user_block_rows))
-    n_ib = max(n_ib, math.ceil(n_items / config.item_block_rows))
+    fewest_n_ub = math.ceil(n_users / config.user_block_rows)
+    best_n_ub = max(fewest_n_ub, math.sqrt(tasks * n_users * (1 + rows_per_user) / n_items))
+    n_ib = min(n_items, max(1, round(tasks / best_n_ub), math.ceil(n_items / config.item_block_rows)))
+    n_ub = min(n_users, max(math.ceil(tasks / n_ib), fewest_n_ub))
     return n_ub, n_ib
 
 
@@ -78,6 +82,7 @@ def _grid(
     seen: DataFrame | None,
     config: RecommenderConfig,
     with_features: bool,
+    rows_per_user: int = 0,
 ) -> Grid | None:
     """Lay users and items out on the task grid; ``None`` when either side is empty."""
     spark = users.sparkSession
@@ -85,7 +90,7 @@ def _grid(
     n_items = items.count()
     if n_users == 0 or n_items == 0:
         return None
-    n_ub, n_ib = grid_shape(n_users, n_items, spark.sparkContext.defaultParallelism, config)
+    n_ub, n_ib = grid_shape(n_users, n_items, spark.sparkContext.defaultParallelism, config, rows_per_user)
     n_tasks = n_ub * n_ib
 
     def ub(col: str):
@@ -94,8 +99,7 @@ def _grid(
     def ib(col: str):
         return F.pmod(F.xxhash64(col), F.lit(n_ib)).cast("int")
 
-    payload = [c for c in items.columns if c not in ("url", "features")]
-    item_fields = ["url", *(["features"] if with_features else []), *payload]
+    item_fields = ["url", *(["features"] if with_features else [])]
     item_blocks = (
         items.withColumn("ib", ib("url"))
         .groupBy("ib")
@@ -104,7 +108,6 @@ def _grid(
             "ib",
             F.col("it.url").alias("urls"),
             *([F.flatten("it.features").alias("item_feats")] if with_features else []),
-            *[F.col(f"it.{c}").alias(c) for c in payload],
         )
         .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))))
     )
@@ -122,7 +125,8 @@ def _grid(
     )
 
     def keyed(df: DataFrame) -> DataFrame:
-        return df.withColumn("t", F.col("ub") * F.lit(n_ib) + F.col("ib")).drop("ub", "ib").repartition(n_tasks, "t")
+        numbered = df.withColumn("t", (F.col("ub") * F.lit(n_ib) + F.col("ib")).cast("int"))
+        return numbered.drop("ub", "ib").repartitionById(n_tasks, "t")
 
     tasks = keyed(user_blocks).join(keyed(item_blocks), "t")
     if seen is not None:
@@ -197,46 +201,58 @@ def _pair_emitter(rank: int | None, min_rating: float | None, emit_rows: int = 1
     return emit
 
 
-def _top_emitter(k: int, rank: int, scores_per_chunk: int, payload: Sequence[str]) -> Callable:
-    """Emit each user's best ``k`` unshared links of a task with rating >= 0."""
+def _best_links(
+    users: np.ndarray, items: np.ndarray, seen: tuple[np.ndarray, np.ndarray], k: int, width: int, min_rating: float | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """User rows, link columns and ratings of each user's best ``k`` unseen links, ties to the smaller column.
+
+    Links are scored a stretch at a time. A score that does not beat the user's
+    k-th best so far is dropped at once, so only few are ever sorted.
+    """
+    by_column = np.argsort(seen[1])
+    seen_rows, seen_cols = seen[0][by_column], seen[1][by_column]
+    rows, cols = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    ratings = np.empty(0)
+    to_beat = np.full(len(users), -np.inf)
+    start, stop = 0, min(len(items), 4 * k, width)
+    while start < len(items):
+        scores = users @ items[start:stop].T
+        shared = slice(*np.searchsorted(seen_cols, [start, stop]))
+        scores[seen_rows[shared], seen_cols[shared] - start] = np.nan
+        better = scores > to_beat[:, None]
+        if min_rating is not None:
+            better &= scores >= min_rating
+        r, c = np.nonzero(better)
+        if len(r):
+            rows, cols = np.concatenate([rows, r]), np.concatenate([cols, c + start])
+            ratings = np.concatenate([ratings, scores[r, c]])
+            order = np.lexsort((cols, -ratings, rows))
+            place = np.arange(len(rows)) - np.searchsorted(rows[order], rows[order])
+            order, place = order[place < k], place[place < k]
+            rows, cols, ratings = rows[order], cols[order], ratings[order]
+            last = place == k - 1
+            to_beat[rows[last]] = ratings[last]
+        start, stop = stop, min(len(items), stop + min(stop, width))
+    return rows, cols, ratings
+
+
+def _top_emitter(k: int, rank: int, scores_per_chunk: int, min_rating: float | None) -> Callable:
+    """Emit each user's best ``k`` unshared links of a task, rated at least ``min_rating`` when it is given."""
+    side = max(1, math.isqrt(scores_per_chunk))
 
     def emit(row) -> Iterator[pd.DataFrame]:
         user_ids = np.asarray(row.user_ids, dtype=object)
         urls = np.asarray(row.urls, dtype=object)
-        n_users, n_items = len(user_ids), len(urls)
-        users = np.asarray(row.user_feats, dtype=np.float64).reshape(n_users, rank)
-        items = np.asarray(row.item_feats, dtype=np.float64).reshape(n_items, rank)
+        users = np.asarray(row.user_feats, dtype=np.float64).reshape(len(user_ids), rank)
+        items = np.asarray(row.item_feats, dtype=np.float64).reshape(len(urls), rank)
         seen_rows, seen_cols = _seen_positions(row, user_ids, urls)
-
-        chunk_rows = max(k, scores_per_chunk // max(n_users, 1))
-        best_val = np.empty((n_users, 0))
-        best_idx = np.empty((n_users, 0), dtype=np.int64)
-        for start in range(0, n_items, chunk_rows):
-            stop = min(start + chunk_rows, n_items)
-            scores = users @ items[start:stop].T
-            in_chunk = (seen_cols >= start) & (seen_cols < stop)
-            scores[seen_rows[in_chunk], seen_cols[in_chunk] - start] = np.nan
-            scores[~(scores >= 0.0)] = np.nan
-            # Links are sorted by URL inside the block, so a stable sort on
-            # descending rating breaks ties by URL; NaN sorts last.
-            keep = min(k, stop - start)
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :keep]
-            vals = np.take_along_axis(scores, order, axis=1)
-            merged_val = np.concatenate([best_val, vals], axis=1)
-            merged_idx = np.concatenate([best_idx, order + start], axis=1)
-            pick = np.argsort(-merged_val, axis=1, kind="stable")[:, :k]
-            best_val = np.take_along_axis(merged_val, pick, axis=1)
-            best_idx = np.take_along_axis(merged_idx, pick, axis=1)
-
-        valid = ~np.isnan(best_val)
-        user_of = np.broadcast_to(np.arange(n_users)[:, None], best_val.shape)[valid]
-        item_of = best_idx[valid]
-        if not len(item_of):
-            return
-        out = {"user_id": user_ids[user_of], "url": urls[item_of], "rating": best_val[valid]}
-        for name in payload:
-            out[name] = np.asarray(getattr(row, name), dtype=object)[item_of]
-        yield pd.DataFrame(out)
+        for first in range(0, len(users), side):
+            part = users[first : first + side]
+            mine = (seen_rows >= first) & (seen_rows < first + side)
+            # Links are sorted by URL inside the block, so the smaller column is the smaller URL.
+            r, c, ratings = _best_links(part, items, (seen_rows[mine] - first, seen_cols[mine]), k, side, min_rating)
+            if len(r):
+                yield pd.DataFrame({"user_id": user_ids[r + first], "url": urls[c], "rating": ratings})
 
     return emit
 
@@ -285,21 +301,22 @@ def block_top_k(
     seen: DataFrame,
     config: RecommenderConfig = RecommenderConfig(),
     rank: int | None = None,
+    min_rating: float | None = 0.0,
 ) -> DataFrame:
-    """Each user's best ``config.top_k`` unseen links per link block, rating >= 0.
+    """Each user's best ``config.top_k`` unseen links per link block, rated at least ``min_rating``.
 
-    ``users`` is ``(user_id, features)``, ``items`` is ``(url, features, ...)``
-    where any further columns ride along to the output, and ``seen`` holds the
-    ``(user_id, url)`` pairs that must not be recommended. Returns
-    ``user_id, url, rating`` plus the item columns, before the final cut; use
-    :func:`top_k` for the cut and the ``rank`` column.
+    ``users`` is ``(user_id, features)``, ``items`` is ``(url, features)`` and
+    ``seen`` holds the ``(user_id, url)`` pairs that must not be recommended.
+    ``min_rating=None`` keeps links of any rating. Returns ``user_id, url,
+    rating`` before the final cut; use :func:`top_k` for the cut and the
+    ``rank`` column.
     """
-    payload = [c for c in items.columns if c not in ("url", "features")]
-    schema = StructType(_pair_schema(users, items, scored=True).fields + [items.schema[c] for c in payload])
-    grid = _grid(users, items, seen, config, with_features=True)
+    schema = _pair_schema(users, items, scored=True)
+    users, items = users.select("user_id", "features"), items.select("url", "features")
+    grid = _grid(users, items, seen, config, with_features=True, rows_per_user=config.top_k)
     if grid is None:
         return users.sparkSession.createDataFrame([], schema)
-    emitter = _top_emitter(config.top_k, rank or config.rank, config.scores_per_chunk, payload)
+    emitter = _top_emitter(config.top_k, rank or config.rank, config.scores_per_chunk, min_rating)
     return grid.tasks.mapInPandas(_per_task(emitter), schema)
 
 

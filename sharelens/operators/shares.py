@@ -56,9 +56,13 @@ def enrich_shares(shares: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def distinct_links(sharings: DataFrame) -> DataFrame:
-    """Recover the distinct link records carried by enriched shares."""
-    return sharings.drop("user_id").distinct()
+def distinct_links(shares: DataFrame, links: DataFrame) -> DataFrame:
+    """The distinct link records that the given shares carry once enriched.
+
+    Shares are reduced to their URLs first, so a hot link is one row per map
+    task before anything is joined.
+    """
+    return links.join(shares.select("url").distinct(), "url", "left_semi").distinct()
 
 
 def distinct_urls(share_log: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.config import RecommenderConfig
+from sharelens.operators.aggregated_als import solve_factors
 from sharelens.operators.model import Factors, train_factors
 from sharelens.operators.ranking import rerank
 from sharelens.operators.scoring import block_top_k, top_k, vectored_links, vectored_users
@@ -54,8 +56,11 @@ def top_with_factors(
     items_f = materialize(vectored_links(links, link_factors))
     # Current shares hold one row per (user_id, url): they are the seen pairs.
     seen = shares.select("user_id", "url")
-    candidates = block_top_k(users_f, items_f, seen, config)
-    return top_k(candidates, config.top_k)
+    best = top_k(block_top_k(users_f, items_f, seen, config), config.top_k)
+    # Titles and statistics join the chosen links only; they never travel over the grid.
+    return best.join(items_f.drop("features"), "url").select(
+        "user_id", "url", "rating", "title", "latest_shared", "shared_times", "rank"
+    )
 
 
 def recommend_from_shares(
@@ -83,6 +88,24 @@ def recommend_with_factors(
     return recommend_from_shares(shares, user_factors, link_factors, config, only_users)
 
 
+def recommend_new_users(
+    share_log: DataFrame,
+    user_factors: DataFrame,
+    link_factors: DataFrame,
+    config: RecommenderConfig = RecommenderConfig(),
+) -> Recommendations:
+    """Rank unseen links for the users of the log without factors, leaving the model as it is.
+
+    A new user's factors solve the equation that training solves for every user,
+    over the links they have shared. Users who shared no link with factors get
+    no recommendations.
+    """
+    shares = materialize(current_shares(share_log))
+    new_ratings = implicit_ratings(shares.join(user_factors.select("user_id"), "user_id", "left_anti"))
+    new_factors = solve_factors(new_ratings, link_factors, "url", "user_id", config, np.float64)
+    return recommend_from_shares(shares, new_factors, link_factors, config)
+
+
 def empty_recommendations(share_log: DataFrame) -> Recommendations:
     spark = share_log.sparkSession
     shares = current_shares(share_log)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -41,6 +42,8 @@ def _plain(value, digits: int):
         return "NaN" if math.isnan(v) else round(v, digits)
     if isinstance(value, np.integer):
         return int(value)
+    if isinstance(value, datetime):
+        return value.astimezone(UTC)  # collected rows hold local times without a zone
     if isinstance(value, dict):
         return tuple(_plain(v, digits) for v in value.values())
     if hasattr(value, "asDict"):

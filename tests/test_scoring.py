@@ -88,6 +88,8 @@ def test_grid_shape_balances_copies_and_bounds_blocks():
     assert scoring.grid_shape(4000, 8000, 8, config) == (3, 6)
     n_ub, n_ib = scoring.grid_shape(100_000_000, 10_000_000, 8000, config)
     assert n_ub * n_ib >= 100_000_000 * 10_000_000 // config.pairs_per_task
+    assert n_ub * n_ib <= 100_000
+    assert scoring.grid_shape(100_000_000, 10_000_000, 8000, config, rows_per_user=20)[1] <= n_ib
     assert 100_000_000 / n_ub <= config.user_block_rows and 10_000_000 / n_ib <= config.item_block_rows
     # copies of factors stay within a small multiple of the balanced optimum
     copies = 100_000_000 * n_ib + 10_000_000 * n_ub
