@@ -8,8 +8,9 @@ on a grid of tasks rather than as a join of pair rows:
   are bounded by the config; each block is one row holding arrays;
 * task ``t = ub * n_link_blocks + lb`` receives user block ``ub`` and link
   block ``lb``: user blocks are replicated once per link block and link
-  blocks once per user block, and partition ``t`` of both sides holds exactly
-  task ``t``, so the join needs no further exchange and the work is even;
+  blocks once per user block, and both sides are hash-partitioned on ``t``
+  into the same number of partitions, so the join needs no further exchange
+  and every task runs in parallel;
 * the already-shared pairs of a task are gathered on the same key;
 * each task multiplies its blocks with numpy in chunks, masks the shared
   pairs, and emits pairs, scores, or only each user's best ``k`` links.
@@ -126,7 +127,7 @@ def _grid(
 
     def keyed(df: DataFrame) -> DataFrame:
         numbered = df.withColumn("t", (F.col("ub") * F.lit(n_ib) + F.col("ib")).cast("int"))
-        return numbered.drop("ub", "ib").repartitionById(n_tasks, "t")
+        return numbered.drop("ub", "ib").repartition(n_tasks, "t")
 
     tasks = keyed(user_blocks).join(keyed(item_blocks), "t")
     if seen is not None:

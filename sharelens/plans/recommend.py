@@ -58,7 +58,7 @@ def top_with_factors(
     seen = shares.select("user_id", "url")
     best = top_k(block_top_k(users_f, items_f, seen, config), config.top_k)
     # Titles and statistics join the chosen links only; they never travel over the grid.
-    return best.join(items_f.drop("features"), "url").select(
+    return best.join(links, "url").select(
         "user_id", "url", "rating", "title", "latest_shared", "shared_times", "rank"
     )
 
