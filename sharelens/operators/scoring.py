@@ -15,8 +15,6 @@ on a grid of tasks rather than as a join of pair rows:
 * each task multiplies its blocks with numpy in chunks, masks the shared
   pairs, and emits pairs, scores, or only each user's best ``k`` links.
 
-Only ids and factors travel; link columns are joined to the few links chosen.
-
 No pair table is ever shuffled. The shuffled volume is the factor blocks
 (times the other side's block count), the shared pairs, and for top-k at most
 ``k`` rows per user and link block; one task holds at most
@@ -100,7 +98,8 @@ def _grid(
     def ib(col: str):
         return F.pmod(F.xxhash64(col), F.lit(n_ib)).cast("int")
 
-    item_fields = ["url", *(["features"] if with_features else [])]
+    payload = [c for c in items.columns if c not in ("url", "features")]
+    item_fields = ["url", *(["features"] if with_features else []), *payload]
     item_blocks = (
         items.withColumn("ib", ib("url"))
         .groupBy("ib")
@@ -109,6 +108,7 @@ def _grid(
             "ib",
             F.col("it.url").alias("urls"),
             *([F.flatten("it.features").alias("item_feats")] if with_features else []),
+            *[F.col(f"it.{c}").alias(c) for c in payload],
         )
         .withColumn("ub", F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))))
     )
@@ -237,7 +237,7 @@ def _best_links(
     return rows, cols, ratings
 
 
-def _top_emitter(k: int, rank: int, scores_per_chunk: int, min_rating: float | None) -> Callable:
+def _top_emitter(k: int, rank: int, scores_per_chunk: int, min_rating: float | None, payload: list[str]) -> Callable:
     """Emit each user's best ``k`` unshared links of a task, rated at least ``min_rating`` when it is given."""
     side = max(1, math.isqrt(scores_per_chunk))
 
@@ -253,7 +253,8 @@ def _top_emitter(k: int, rank: int, scores_per_chunk: int, min_rating: float | N
             # Links are sorted by URL inside the block, so the smaller column is the smaller URL.
             r, c, ratings = _best_links(part, items, (seen_rows[mine] - first, seen_cols[mine]), k, side, min_rating)
             if len(r):
-                yield pd.DataFrame({"user_id": user_ids[r + first], "url": urls[c], "rating": ratings})
+                columns = {name: np.asarray(getattr(row, name), dtype=object)[c] for name in payload}
+                yield pd.DataFrame({"user_id": user_ids[r + first], "url": urls[c], "rating": ratings, **columns})
 
     return emit
 
@@ -306,18 +307,19 @@ def block_top_k(
 ) -> DataFrame:
     """Each user's best ``config.top_k`` unseen links per link block, rated at least ``min_rating``.
 
-    ``users`` is ``(user_id, features)``, ``items`` is ``(url, features)`` and
+    ``users`` is ``(user_id, features)``, ``items`` is ``(url, features, ...)``,
+    whose further columns ride along to the output, and
     ``seen`` holds the ``(user_id, url)`` pairs that must not be recommended.
     ``min_rating=None`` keeps links of any rating. Returns ``user_id, url,
     rating`` before the final cut; use :func:`top_k` for the cut and the
     ``rank`` column.
     """
-    schema = _pair_schema(users, items, scored=True)
-    users, items = users.select("user_id", "features"), items.select("url", "features")
+    payload = [c for c in items.columns if c not in ("url", "features")]
+    schema = StructType(_pair_schema(users, items, scored=True).fields + [items.schema[c] for c in payload])
     grid = _grid(users, items, seen, config, with_features=True, rows_per_user=config.top_k)
     if grid is None:
         return users.sparkSession.createDataFrame([], schema)
-    emitter = _top_emitter(config.top_k, rank or config.rank, config.scores_per_chunk, min_rating)
+    emitter = _top_emitter(config.top_k, rank or config.rank, config.scores_per_chunk, min_rating, payload)
     return grid.tasks.mapInPandas(_per_task(emitter), schema)
 
 

@@ -56,11 +56,7 @@ def top_with_factors(
     items_f = materialize(vectored_links(links, link_factors))
     # Current shares hold one row per (user_id, url): they are the seen pairs.
     seen = shares.select("user_id", "url")
-    best = top_k(block_top_k(users_f, items_f, seen, config), config.top_k)
-    # Titles and statistics join the chosen links only; they never travel over the grid.
-    return best.join(links, "url").select(
-        "user_id", "url", "rating", "title", "latest_shared", "shared_times", "rank"
-    )
+    return top_k(block_top_k(users_f, items_f, seen, config), config.top_k)
 
 
 def recommend_from_shares(
