@@ -30,6 +30,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SPACES = frozenset("br td th wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 REGIONS = frozenset("article main".split())
+# Elements that may stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # Elements that hold no article text.
 OUTSIDE = frozenset(
     "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script search select "
@@ -69,6 +71,8 @@ class LineParser(HTMLParser):
         self._tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self._open[-1][0] == "head" and tag not in IN_HEAD):
+            self._end_head()
         if tag in SPACES:
             self._parts.append(" ")
         if tag in BLOCKS:
@@ -96,6 +100,8 @@ class LineParser(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1][0] == "head" and not data.isspace():
+            self._end_head()
         if not self._open[-1][2]:
             self._parts.append(data)
 
@@ -118,6 +124,13 @@ class LineParser(HTMLParser):
                     return True
         return False
 
+    def _end_head(self) -> None:
+        """Close an open head, whose end tag may be left out, with all that is open in it."""
+        for depth, (tag, *_) in enumerate(self._open):
+            if tag == "head":
+                del self._open[depth:]
+                break
+
     def _end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
