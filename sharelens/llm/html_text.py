@@ -1,10 +1,13 @@
 """Main text of web pages: where text is dense and tags are few.
 
 The standard library's parser streams through a page once and cuts it into
-lines, one per block-level element. A line's ratio of text to tags, smoothed
-over its neighbours with a Gaussian, is high in running text and low in menus
-and link lists. Lines above the threshold mark the content regions of the page;
-every line of a marked region belongs to the main text, however short it is.
+lines, one per block-level element. Each article or main element is a region of
+the page, and so is each stretch of lines between them. A line's ratio of text
+to tags, smoothed over its neighbours in the region with a Gaussian, is high in
+running text and low in menus and link lists. Lines above the page's threshold
+mark their regions as content. Every line of a marked article belongs to the
+main text, however short it is; of the lines between articles, those from the
+first to the last marked one do, and those that share an element with one.
 Elements that declare themselves to be something else (navigation, footers,
 adverts, forms, comments and so on) never do.
 """
@@ -156,19 +159,19 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    ratios = smoothed(np.array([len(line.text) / (1 + line.tags) for line in lines]), sigma)
+    ratios = np.array([len(line.text) / (1 + line.tags) for line in lines])
+    starts = [i for i, line in enumerate(lines) if not i or line.region != lines[i - 1].region]
+    regions = [slice(start, end) for start, end in zip(starts, [*starts[1:], len(lines)])]
+    # Smoothed region by region, so that a teaser gains nothing from the running text beside it.
+    ratios = np.concatenate([smoothed(ratios[region], sigma) for region in regions])
     dense = ratios >= min(ratios.mean(), ratios.std() or ratios.mean())
-    weight: dict[int, float] = {}
-    for line, chosen in zip(lines, dense):
-        if chosen and line.region is not None:
-            weight[line.region] = weight.get(line.region, 0.0) + len(line.text)
-    if weight:
-        best = max(weight, key=weight.__getitem__)
-        kept = [line.region == best for line in lines]
-    else:
-        parents = {line.parent for line, chosen in zip(lines, dense) if chosen}
-        first, last = np.flatnonzero(dense)[[0, -1]]
-        kept = [first <= i <= last or line.parent in parents for i, line in enumerate(lines)]
+    parents = {line.parent for line, chosen in zip(lines, dense) if chosen and line.region is None}
+    kept = np.array([line.region is None and line.parent in parents for line in lines])
+    for region in regions:
+        marked = np.flatnonzero(dense[region]) + region.start
+        if len(marked):
+            whole = lines[region.start].region is not None
+            kept[region if whole else slice(marked[0], marked[-1] + 1)] = True
     return "\n".join(line.text for line, chosen in zip(lines, kept) if chosen)
 
 
