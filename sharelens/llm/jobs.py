@@ -85,11 +85,17 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document goes into a mix of all sources weighted 1, 2, 3, 1, 2, 3 and so on."""
+    """How much of every document goes into a mix of all sources weighted 1, 2, 3, 1, 2, 3 and so on, and where.
+
+    ``slots`` has a place for each copy, ``slot`` is the first of them.
+    """
     docs = _table(spark, tables_dir, "documents")
     mixed = mixing.mix_documents(docs, weights=(1, 2, 3), max_repeats=3, carried=["doc_id"])
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, words: total + words)
-    return mixed.select(F.col("document.doc_id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"), "slot")
+    return mixed.select(
+        F.col("document.doc_id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"),
+        F.get("slots", F.lit(0)).alias("slot"), "slots",
+    )
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ points fill the interval so evenly that every stretch of the mix, not only the
 whole, has the sources in their proportions. Each source's documents are
 shuffled once and laid end to end; the source's first slot takes the first
 of the equal blocks that fill its slots, its second slot the second block, and
-so on, starting over when the source is used up.
+so on, starting over when the source is used up. Documents stay whole: each copy
+stands in the slot whose block it starts in.
 """
 
 from __future__ import annotations
@@ -70,7 +71,9 @@ def slot_schedule(targets: DataFrame, slots: int) -> DataFrame:
     """``(source_id, nth, slot)``: the source's first slot, its second and so on.
 
     ``targets`` has ``source_id`` and ``words``. A slot finds its source through
-    cells of the unit interval, so the sources may be a table of any size.
+    cells of the unit interval, so the sources may be a table of any size. A
+    source whose share is so small that no point falls into it shares the slot
+    that lies as far into the mix as its share into the interval.
     """
 
     def cell(place: Column) -> Column:
@@ -80,32 +83,25 @@ def slot_schedule(targets: DataFrame, slots: int) -> DataFrame:
     total = F.lit(float(wanted.agg(F.sum("words")).first()[0] or 1))
     shares = with_offsets(wanted, "all", ["source_id"], F.col("words"), "start")
     shares = shares.select("source_id", (F.col("start") / total).alias("low"), ((F.col("start") + F.col("words")) / total).alias("high"))
-    shares = shares.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))))
+    cells = shares.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))))
     point = (F.col("id") + 0.5) * GOLDEN_RATIO
     points = targets.sparkSession.range(slots).select(F.col("id").alias("slot"), (point - F.floor(point)).alias("point"))
     points = points.withColumn("cell", cell(F.col("point")))
-    owned = points.join(shares, "cell").where("point >= low and point < high").select("slot", "source_id")
+    owned = points.join(cells, "cell").where("point >= low and point < high").select("slot", "source_id")
+    without = shares.join(owned.select("source_id").distinct(), "source_id", "left_anti")
+    owned = owned.unionByName(without.select(F.least(F.floor(F.col("low") * slots), F.lit(slots - 1)).alias("slot"), "source_id"))
     return with_offsets(
         owned, "source_id", ["slot"], F.lit(1), "nth", ranges=F.floor(F.col("slot") * OFFSET_BUCKETS / max(slots, 1))
     ).select("source_id", "nth", "slot")
 
 
-def mix_documents(
-    docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, carried: list[str] | None = None
-) -> DataFrame:
-    """What the mix takes of each row of ``docs``; the row itself is the struct ``document``.
-
-    ``carried`` names the columns that ``document`` has, by default all. The
-    other columns are ``size`` and ``source_size`` in words, the source's
-    ``target``, ``copies``, the number of words that each copy of the document
-    in the mix has (the last document of a source may be cut), and ``slot``,
-    where the first copy starts. ``copies`` is empty and ``slot`` null for
-    documents that are not in the mix, among them those without words. A null
-    source is a source of its own. Repeated rows are documents of their own.
-    """
-    document = F.struct(*(F.col(f"`{c}`") for c in carried or docs.columns))
+def _placed_documents(
+    docs: DataFrame, weights: tuple[int, ...], max_repeats: int, carried: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Every row of ``docs`` with its ``start`` among its source's words, and the schedule of slots."""
+    document = F.struct(*(F.col(f"`{c}`") for c in carried))
     sized = docs.select("doc_id", "source", document.alias("document"), word_count(F.col("text")).alias("size"))
-    if "text" not in (carried or docs.columns):
+    if "text" not in carried:
         sized = materialised(sized)  # a few numbers per document: count the words only once
     targets = source_targets(sized.select("source", "size"), weights, max_repeats)
     targets = materialised(targets.withColumn("words", F.round("target").cast("long")))
@@ -114,26 +110,62 @@ def mix_documents(
     slot_words = max(1, min(SLOT_WORDS, words // max(1, SLOTS_PER_SOURCE * sources)))
     schedule = materialised(slot_schedule(targets, -(-words // slot_words)))
     filled = schedule.groupBy("source_id").agg(F.count(F.lit(1)).alias("n_slots"))
-    known = targets.join(filled, "source_id", "left").withColumn("n_slots", F.coalesce("n_slots", F.lit(1)))
-    placed = sized.join(known.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    placed = with_offsets(placed, "source_id", ["doc_id", "size"], F.col("size"), "start")
-
-    def of_copy(number: Column) -> Column:
-        """Words of the document that lie before the source's target, the n-th time around."""
-        left = F.col("words") - F.col("start") - number * F.col("source_size")
-        return F.greatest(F.least(left, F.col("size")), F.lit(0))
-
-    copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), of_copy), lambda n: n > 0)
-    nth = F.when(F.size(copies) > 0, F.floor(F.col("start") * F.col("n_slots") / F.col("words")))
-    placed = placed.withColumns({"copies": copies, "nth": nth})
-    return placed.join(schedule, ["source_id", "nth"], "left").select(
-        "document", "size", "source_size", "target", "copies", "slot"
+    known = targets.join(filled, "source_id", "left").withColumnRenamed("source", "_source")
+    placed = sized.join(known, F.col("source").eqNullSafe(F.col("_source")))
+    return with_offsets(placed, "source_id", ["doc_id", "size"], F.col("size"), "start"), schedule
+
+
+def _position(copy: Column) -> Column:
+    """Words of the source that lie before the document, the n-th time around."""
+    return F.col("start") + copy * F.col("source_size")
+
+
+def _taken(copy: Column) -> Column:
+    """Words of the document's n-th copy that lie in the blocks of the source's slots."""
+    return F.greatest(F.least(F.col("words") - _position(copy), F.col("size")), F.lit(0))
+
+
+def _block(copy: Column) -> Column:
+    """Number of the block in which the document's n-th copy starts; past the last one when it is not in the mix."""
+    return F.when(F.col("words") > 0, F.floor(_position(copy).cast("double") * F.col("n_slots") / F.col("words")))
+
+
+def mix_documents(
+    docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3, carried: list[str] | None = None
+) -> DataFrame:
+    """What the mix takes of each row of ``docs``; the row itself is the struct ``document``.
+
+    ``carried`` names the columns that ``document`` has, by default all. The
+    other columns are ``size`` and ``source_size`` in words, the source's
+    ``target``, ``copies``, the number of words that each copy of the document
+    in the mix has (the last document of a source may be cut), and ``slots``,
+    where each of these copies starts. Both are empty for documents that are
+    not in the mix, among them those without words. A null source is a source
+    of its own. Repeated rows are documents of their own.
+    """
+    placed, schedule = _placed_documents(docs, weights, max_repeats, carried or docs.columns)
+    for copy in range(max_repeats):
+        slots = schedule.select("source_id", F.col("nth").alias(f"_nth{copy}"), F.col("slot").alias(f"_slot{copy}"))
+        placed = placed.withColumn(f"_nth{copy}", _block(F.lit(copy))).join(slots, ["source_id", f"_nth{copy}"], "left")
+    each = F.array(*(F.struct(_taken(F.lit(n)).alias("taken"), F.col(f"_slot{n}").alias("slot")) for n in range(max_repeats)))
+    copies = F.filter(each, lambda copy: copy["taken"] > 0)
+    return placed.select(
+        "document", "size", "source_size", "target", copies["taken"].alias("copies"), copies["slot"].alias("slots")
     )
 
 
 def mixed_corpus(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
-    """The mix itself: the columns of ``docs``, a row per copy, cut texts where a source's target ends."""
-    mixed = mix_documents(docs, weights, max_repeats).select("document", "size", F.explode("copies").alias("taken"))
+    """The mix itself, in the order of its slots: the columns of ``docs``, a row per copy.
+
+    Texts are cut where a source's target ends.
+    """
+    placed, schedule = _placed_documents(docs, weights, max_repeats, docs.columns)
+    copies = placed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
+    copy = F.col("copy")
+    copies = copies.select(
+        "document", "size", "source_id", _position(copy).alias("position"), _taken(copy).alias("taken"), _block(copy).alias("nth")
+    )
+    mixed = copies.where("taken > 0").join(schedule, ["source_id", "nth"]).orderBy("slot", "source_id", "position")
     text = F.when(F.col("taken") < F.col("size"), first_words(F.col("document.text"), F.col("taken")))
     columns = {c: F.col("document").getField(c) for c in docs.columns}
     return mixed.select(*((F.coalesce(text, c) if name == "text" else c).alias(name) for name, c in columns.items()))

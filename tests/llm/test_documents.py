@@ -317,6 +317,29 @@ def test_slots_of_a_source_are_spread_evenly(spark):
         assert [nth for _, s, nth in slots if s == source] == list(range(sum(s == source for _, s, _ in slots)))
 
 
+def test_every_copy_has_a_slot_and_the_mix_is_in_their_order(spark):
+    sizes = {"a": 3000, "b": 300, "c": 3000, "tiny": 1}
+    rows = [(i, "w " * min(n, 10), s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(-(-n // 10))) for n in [sizes[s]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    places = defaultdict(list)
+    for row in mixing.mix_documents(docs).collect():
+        assert len(row.slots) == len(row.copies) and None not in row.slots and row.slots == sorted(row.slots)
+        for slot in row.slots:
+            places[row.document.doc_id].append(slot)
+    assert max(map(len, places.values())) == 3
+    mixed = mixing.mixed_corpus(docs).collect()
+    seen = defaultdict(int)
+    order = []
+    for row in mixed:
+        order.append(places[row.doc_id][seen[row.doc_id]])
+        seen[row.doc_id] += 1
+    assert order == sorted(order) and seen == {doc_id: len(slots) for doc_id, slots in places.items() if slots}
+    whole = Counter(row.source for row in mixed)
+    for start in range(0, len(mixed) - 100, 100):
+        here = Counter(row.source for row in mixed[start : start + 100])
+        assert all(abs(here[source] - 100 * n / len(mixed)) <= 4 for source, n in whole.items())
+
+
 def test_the_mix_has_the_words_that_were_taken(spark):
     docs = with_clashing_columns(odd_documents(spark))
     taken = mixing.mix_documents(docs).select(F.explode("copies").alias("n")).agg(F.sum("n")).first()[0]
