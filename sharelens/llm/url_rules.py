@@ -10,6 +10,12 @@ url's own rule outweighs all aliases.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from html import unescape
+from urllib.parse import urljoin
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,14 +51,37 @@ def address_of(url: Column) -> Column:
     return F.when(query == "", page).otherwise(F.concat_ws("?", page, query))
 
 
+def resolved(target: str, url: str, base: str = "") -> str:
+    """The address that ``target`` means on the page ``url``, all as written in html; ``base`` is the page's base address."""
+    target, base = (unescape(written).strip(" \t\r\n\"'") for written in (target, base))
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*://", target):
+        return target
+    try:
+        return urljoin(urljoin(url, base), target)
+    except ValueError:  # a malformed host
+        return target
+
+
 def declared_aliases(pages: DataFrame) -> DataFrame:
-    """``(url, alias)`` from pages that name a canonical url or redirect by a refresh tag."""
+    """``(url, alias)`` from pages that name a canonical url or redirect by a refresh tag.
+
+    Relative targets are resolved against the page's base address, or else its url.
+    """
     link = F.regexp_extract("html", r"(?is)<link\b(?=[^>]*\brel=[\"']?canonical\b)[^>]*\bhref=[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(
-        "html", r"(?is)<meta\b(?=[^>]*\bhttp-equiv=[\"']?refresh\b)[^>]*\burl=[\"']?([^\"'\s>;]+)", 1
+        "html", r"(?is)<meta\b(?=[^>]*\bhttp-equiv=[\"']?refresh\b)[^>]*\burl=[\"']?([^\"'\s>]+)", 1
     )
-    found = pages.select("url", F.explode(F.array(link, refresh)).alias("alias"))
-    return found.where("url is not null and alias like '%://%'")
+    base = F.regexp_extract("html", r"(?is)<base\b[^>]*\bhref=[\"']?([^\"'\s>]+)", 1)
+    found = pages.select("url", base.alias("base"), F.explode(F.array(link, refresh)).alias("target"))
+
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            urls, bases, targets = (column.to_pylist() for column in batch.columns)
+            aliases = pa.array(map(resolved, targets, urls, bases), pa.string())
+            yield pa.record_batch([batch.column(0), aliases], ["url", "alias"])
+
+    found = found.where("url is not null and target <> ''").select("url", "base", "target")
+    return found.mapInArrow(per_batch, "url string, alias string").where("alias like '%://%'")
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
