@@ -34,13 +34,20 @@ class CuckooFilter:
             self._put(self.tables[-1], place, mark)
 
     def remove(self, key: bytes) -> None:
+        """Clear the key's mark, unless several tables hold an equal one.
+
+        Any of those may be another key's, so all of them stay: the filter then
+        still answers "maybe" for the removed key, but never loses another.
+        """
         place, mark = self._place_and_mark(key)
+        held = []
         for table in self.tables:
-            for bucket in self._buckets(table, place, mark):
-                held = np.flatnonzero(table[bucket] == mark)
-                if len(held):
-                    table[bucket, held[0]] = 0
-                    return
+            buckets = self._buckets(table, place, mark)
+            held.append(next(((table, b, s) for b in buckets for s in np.flatnonzero(table[b] == mark)), None))
+        found = [where for where in held if where]
+        if len(found) == 1:
+            table, bucket, slot = found[0]
+            table[bucket, slot] = 0
 
     def might_hold(self, keys: np.ndarray) -> np.ndarray:
         """For rows of two 64-bit halves of a key: False where the key was surely never added."""

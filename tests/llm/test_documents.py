@@ -167,6 +167,16 @@ def test_cuckoo_filter_holds_what_was_added_and_forgets_what_was_removed():
     assert held.might_hold(halves[1500:3000]).all() and held.might_hold(halves[:1500]).mean() < 0.01
 
 
+def test_removing_a_key_keeps_an_equal_mark_in_another_table():
+    one, two = (place.to_bytes(8, "little") + (1).to_bytes(8, "little") for place in (0, 4))
+    small, large = CuckooFilter([bytes(4 * 8)]), CuckooFilter([bytes(16 * 8)])
+    small.add(one)
+    large.add(two)
+    held = CuckooFilter([*small.to_bytes(), *large.to_bytes()])
+    held.remove(two)
+    assert held.might_hold(np.frombuffer(one, np.uint64).reshape(1, 2)).all()
+
+
 # -- packing --------------------------------------------------------------------------
 
 
