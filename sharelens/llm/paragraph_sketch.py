@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 CELLS = 24
 HASHES = 3
 LONG_PARAGRAPH = 120
-SENTENCE_END = re.compile(r"(?<=[.!?]) ")
+SENTENCE_END = re.compile(r"(?<=[.!?]) |(?<=[。！？])(?=.)")
 _WORD = (1 << 64) - 1
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -37,23 +37,24 @@ Table = tuple[list[int], list[int]]
 
 
 def paragraphs(text: str) -> Iterator[str]:
-    """Lines of the text; long lines are cut at ends of sentences.
+    """Sentences and lines of the text; long ones are cut between words.
 
-    Whether a sentence ends a paragraph depends on the sentence alone, so an
-    edit moves no cut elsewhere.
+    A long sentence is cut after the first word past ``LONG_PARAGRAPH`` code
+    points whose hash says so, or after twice as many where no word does. No cut
+    depends on what follows it, and each sentence starts anew, so an edit moves
+    no cut outside its own sentence.
     """
     for line in text.split("\n"):
-        if len(line) <= LONG_PARAGRAPH:
-            yield line
-            continue
-        part: list[str] = []
         for sentence in SENTENCE_END.split(line):
-            part.append(sentence)
-            if xxhash.xxh32_intdigest(sentence) % 4 == 0:
-                yield " ".join(part)
-                part = []
-        if part:
-            yield " ".join(part)
+            start, end = 0, sentence.find(" ", LONG_PARAGRAPH)
+            while end >= 0:
+                word = sentence[sentence.rfind(" ", start, end) + 1 : end]
+                if xxhash.xxh32_intdigest(word) % 4 == 0 or end - start >= 2 * LONG_PARAGRAPH:
+                    yield sentence[start:end]
+                    start = end + 1
+                    end += LONG_PARAGRAPH
+                end = sentence.find(" ", end + 1)
+            yield sentence[start:]
 
 
 def digests(text: str) -> list[int]:

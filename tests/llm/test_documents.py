@@ -278,6 +278,20 @@ def test_versions_are_compared_with_the_next_document(spark, small):
         assert row.near_next == pytest.approx(len(one & three) / len(one | three) if one | three else 1.0)
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "One short sentence. Then a second one. And here is a third. The last one will change.",
+        " ".join(f"word{i}" for i in range(60)),
+        "same " * 100,
+    ],
+)
+def test_a_short_text_with_another_end_is_still_alike(text):
+    edited = text[: -(len(text) // 4)] + "X" * (len(text) // 4)
+    one, other = map(paragraph_sketch.Sketch.of, (text, edited))
+    assert 0 < paragraph_sketch.likeness(one, other) < 1
+
+
 def test_versions_with_odd_rows(spark):
     docs = with_clashing_columns(odd_documents(spark))
     rows = paragraph_sketch.compare_with_edits(docs).collect()
