@@ -193,7 +193,7 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[Pattern]:
             base = open_bins[room].pop() if open_bins.get(room) else Pattern(left, ())
             times = room // length
             full = min(base.bins, left // times)
-            keep(full, (*base.pieces, (length, times)), room - full and room - times * length)
+            keep(full, (*base.pieces, (length, times)), room - times * length)
             left -= full * times
             if full < base.bins:
                 last = 1 if left else 0

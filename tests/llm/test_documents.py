@@ -256,6 +256,11 @@ def test_dominance_reduction_loses_no_optimal_packing():
         assert placed == Counter(lengths)
 
 
+def test_as_many_filled_sequences_as_room_stay_open():
+    plan = packing.best_fit({1000: 4096, 24: 4096}, 2048)
+    assert sum(pattern.bins for pattern in plan) == 2048
+
+
 def test_empty_corpus_packs_into_nothing(spark):
     assert packing.pack_documents(empty_documents(spark), jobs.word_vocabulary()).count() == 0
 
