@@ -77,17 +77,20 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every document; the fingerprint is a long with the 64 bits."""
+    """``(doc_id, text_hash, fingerprint)`` of every document; the fingerprint is a long with the 64 bits."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.fromiter(
-                (fingerprint(t.as_py(), shingle_words) for t in batch.column(1)), np.uint64, batch.num_rows
+                (fingerprint(t.as_py(), shingle_words) for t in batch.column(2)), np.uint64, batch.num_rows
             )
-            yield pa.record_batch([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
+            columns = [batch.column(0), batch.column(1), pa.array(values.view(np.int64))]
+            yield pa.record_batch(columns, ["doc_id", "text_hash", "fingerprint"])
 
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    return source.mapInArrow(per_batch, "doc_id long, fingerprint long")
+    source = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text")
+    )
+    return source.mapInArrow(per_batch, "doc_id long, text_hash long, fingerprint long")
 
 
 def _linked(one: np.ndarray, other: np.ndarray, max_bits: int) -> np.ndarray:
@@ -182,6 +185,19 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(per_partition, "a long, b long")
 
 
+def _grouped(marked: DataFrame, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The component of every fingerprint, and the ``first`` row of every component: its ``doc_id`` and ``text_hash``.
+
+    Rows with a null doc_id are never the first; without other rows ``first`` is null.
+    """
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_hash"))
+    distinct = materialised(marked.groupBy("fingerprint").agg(F.min(row).alias("first")))
+    groups = connected_components(fingerprint_links(distinct, max_bits), "a", "b")
+    rooted = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = rooted.withColumn("component", F.coalesce("component", "fingerprint"))
+    return rooted, rooted.groupBy("component").agg(F.min("first").alias("first"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs``.
 
@@ -193,11 +209,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     ``docs`` are ignored.
     """
     marked = materialised(fingerprints(docs, shingle_words))
-    distinct = materialised(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
-    groups = connected_components(fingerprint_links(distinct, max_bits), "a", "b")
-    rooted = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("component", F.coalesce("component", "fingerprint"))
-    names = rooted.groupBy("component").agg(F.min("first_doc").alias("component_id"))
+    rooted, firsts = _grouped(marked, max_bits)
+    names = firsts.select("component", F.col("first.doc_id").alias("component_id"))
     named = rooted.join(names, "component").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -205,10 +218,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of every near-duplicate group: the one with the smallest doc_id.
 
-    Rows that repeat a doc_id count as copies of one document. Rows with a null
-    doc_id cannot be told apart by id; all of them stay.
+    Rows that share a doc_id but not their text are documents of their own. Rows
+    with a null doc_id cannot be told apart by id; all of them stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id is null"))
+    _, firsts = _grouped(materialised(fingerprints(docs, shingle_words)), max_bits)
+    kept = firsts.where("first is not null").select(F.col("first.doc_id").alias("doc_id"), F.col("first.text_hash").alias("_text_hash"))
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    named = hashed.join(kept, ["doc_id", "_text_hash"], "left_semi").dropDuplicates(["doc_id", "_text_hash"])
+    return named.select(*(F.col(f"`{c}`") for c in docs.columns)).unionByName(docs.where("doc_id is null"))

@@ -105,6 +105,12 @@ def test_near_duplicates_with_odd_rows(spark):
     assert simhash.near_duplicate_groups(empty_documents(spark)).count() == 0
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    other = " ".join(f"word{i}" for i in range(40))
+    kept = simhash.drop_near_duplicates(documents(spark, [(1, STORY), (1, other), (1, STORY), (2, other)]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, STORY), (1, other)]
+
+
 def test_connected_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(20, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (5, 4), (4, 5)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
