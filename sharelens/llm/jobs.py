@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharelens.llm import html_text, line_dedup, mixing, packing, paragraph_sketch, secret_scan, simhash, topk_search, toxicity, url_rules
+from sharelens.llm import html_text, line_dedup, mixing, packing, paragraph_sketch, secret_scan, simhash, spelling, topk_search, toxicity, url_rules
 from sharelens.session import scratch_dir
 
 # Host, start of the path, and what happens to urls that fit.
@@ -101,3 +101,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, with their likeness to each other and to the next document."""
     return paragraph_sketch.compare_with_edits(_table(spark, tables_dir, "documents"))
+
+
+def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent word of the documents with its likely right spelling, some letters having been dropped on purpose."""
+    return spelling.spelling_variants(spelling.count_words(_table(spark, tables_dir, "documents"), errors=31), ratio=10)
