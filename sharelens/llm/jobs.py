@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharelens.llm import html_text, line_dedup, mixing, packing, paragraph_sketch, secret_scan, simhash, spelling, topk_search, toxicity, url_rules
+from sharelens.llm import html_text, line_dedup, mixing, packing, paragraph_sketch, secret_scan, simhash, spelling, token_alignment, topk_search, toxicity, url_rules
 from sharelens.session import scratch_dir
 
 # Host, start of the path, and what happens to urls that fit.
@@ -106,3 +106,10 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every frequent word of the documents with its likely right spelling, some letters having been dropped on purpose."""
     return spelling.spelling_variants(spelling.count_words(_table(spark, tables_dir, "documents"), errors=31), ratio=10)
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary go together in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    return token_alignment.align_tokens(_table(spark, tables_dir, "documents"), *paths)
