@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharelens.llm import html_text, line_dedup, mixing, packing, paragraph_sketch, secret_scan, simhash, spelling, token_alignment, topk_search, toxicity, url_rules
+from sharelens.llm import html_text, line_dedup, mixing, packing, paragraph_sketch, repeated_passages, secret_scan, simhash, spelling, token_alignment, topk_search, toxicity, url_rules
 from sharelens.session import scratch_dir
 
 # Host, start of the path, and what happens to urls that fit.
@@ -113,3 +113,9 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
     paths = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
     return token_alignment.align_tokens(_table(spark, tables_dir, "documents"), *paths)
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document occurs earlier, word for word over 100 bytes, and a digest of what is left."""
+    left = repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"), length=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
