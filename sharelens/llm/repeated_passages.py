@@ -29,14 +29,16 @@ from sharelens.llm.distributed import materialised
 PIECE = 40
 SCANNED_BYTES = 1 << 17
 SORTED_AT_ONCE = 1 << 15
+TEXTS_AT_ONCE = 512
 BASE = 0x9E3779B97F4A7C15
 _WORD = (1 << 64) - 1
 _FIRST = -(1 << 63)
 
 
 @cache
-def _powers(base: int, size: int) -> np.ndarray:
-    powers = np.full(size, base & _WORD, np.uint64)
+def _powers(base: int) -> np.ndarray:
+    """Enough powers for a part of a text."""
+    powers = np.full(SCANNED_BYTES + 256, base & _WORD, np.uint64)
     powers[0] = 1
     return np.cumprod(powers)
 
@@ -48,13 +50,13 @@ def _byte_values(base: int) -> np.ndarray:
 
 def prefix_hashes(data: np.ndarray, base: int = BASE) -> np.ndarray:
     """Polynomial hashes of all prefixes along the last axis, the empty one included."""
-    terms = _byte_values(base)[data] * _powers(base, data.shape[-1])
+    terms = _byte_values(base)[data] * _powers(base)[: data.shape[-1]]
     return np.concatenate([np.zeros((*data.shape[:-1], 1), np.uint64), np.cumsum(terms, axis=-1, dtype=np.uint64)], axis=-1)
 
 
 def _anchors_of_part(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = prefix_hashes(data)
-    pieces = (hashes[PIECE:] - hashes[:-PIECE]) * _powers(pow(BASE, -1, 1 << 64), len(data) + 1)[: len(hashes) - PIECE]
+    pieces = (hashes[PIECE:] - hashes[:-PIECE]) * _powers(pow(BASE, -1, 1 << 64))[: len(hashes) - PIECE]
     pieces ^= pieces >> np.uint64(32)
     pieces *= np.uint64(0xD6E8FEB86659FD93)
     pieces ^= pieces >> np.uint64(32)
@@ -176,6 +178,13 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of few texts, since their results are larger than they are."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * len(schema), schema.types)], schema=schema)
 
@@ -185,7 +194,7 @@ def _anchor_hashes(texts: DataFrame, length: int) -> DataFrame:
     schema = pa.schema([("piece", pa.int64()), ("text_hash", pa.int64()), ("again", pa.bool_())])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             columns = []
             for text_hash, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 pieces, n = np.unique(anchors(text.as_buffer().to_pybytes(), length)[1], return_counts=True)
@@ -204,7 +213,7 @@ def _surroundings(texts: DataFrame, length: int) -> DataFrame:
     ])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for place, digest, pieces, text in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
                 data, known = text.as_buffer().to_pybytes(), set()
@@ -305,7 +314,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, large: int = 1
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for doc_id, original, pieces, kept, text in zip(*(batch.column(i).to_pylist() for i in range(4)), batch.column(4)):
                 data = text.as_buffer().to_pybytes()
