@@ -21,7 +21,8 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharelens.llm.distributed import materialised
@@ -190,49 +191,65 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _anchor_hashes(texts: DataFrame, length: int) -> DataFrame:
-    """``(piece, text_hash, again)``: hashes of each text's anchors, and whether it has them more than once."""
-    schema = pa.schema([("piece", pa.int64()), ("text_hash", pa.int64()), ("again", pa.bool_())])
+    """``(piece, place, n)``: hashes of each text's anchors, and how often it has them."""
+    schema = pa.schema([("piece", pa.int64()), ("place", pa.int64()), ("n", pa.int32())])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             columns = []
-            for text_hash, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for place, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 pieces, n = np.unique(anchors(text.as_buffer().to_pybytes(), length)[1], return_counts=True)
-                columns.append((pieces, np.full(len(pieces), text_hash), n > 1))
+                columns.append((pieces, np.full(len(pieces), place), n.astype(np.int32)))
             if columns:
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*columns)], schema=schema)
 
-    return texts.select("text_hash", "text").mapInArrow(per_task, "piece long, text_hash long, again boolean")
+    return texts.select("place", "text").mapInArrow(per_task, "piece long, place long, n int")
 
 
 def _surroundings(texts: DataFrame, length: int) -> DataFrame:
-    """What lies around the anchors listed in ``pieces``, for all strings that each stands for."""
+    """What lies around the anchors listed in ``pieces``, for all strings that each stands for.
+
+    Of equal surroundings a task hands on the first. Pieces in ``common`` have more
+    surroundings than fit one task: their strings are handed on one by one, under hashes of their own.
+    """
     schema = pa.schema([
         ("piece", pa.int64()), ("context", pa.binary()), ("before", pa.int32()), ("count", pa.int32()), ("place", pa.int64()),
-        ("digest", pa.binary()), ("anchor", pa.int64()),
+        ("tie", pa.int32()), ("anchor", pa.int64()),
     ])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            rows = []
-            for place, digest, pieces, text in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
-                data, known = text.as_buffer().to_pybytes(), set()
-                at, found, starts = anchors(data, length)
-                for i in np.flatnonzero(np.isin(found, pieces)).tolist():
-                    start, end = int(starts[i]), int(starts[i + 1])
-                    context, before = data[start : end + length - 1], int(at[i]) - start
-                    if (context, before) not in known:
-                        known.add((context, before))
-                        rows.append((int(found[i]), context, before, end - start, place, digest, int(at[i])))
-            yield _table(rows, schema)
+        first: dict[tuple[int, bytes, int, int], tuple[int, int, int]] = {}
 
-    listed = texts.select("place", "digest", "pieces", "text")
-    return listed.mapInArrow(per_task, "piece long, context binary, before int, count int, place long, digest binary, anchor long")
+        def flushed() -> pa.RecordBatch:
+            rows = [(*around, *where) for around, where in first.items()]
+            first.clear()
+            return _table(rows, schema)
 
-
-def _first_of_small_groups(contexts: DataFrame, length: int) -> DataFrame:
-    """Strings without an earlier equal, for anchors whose surroundings fit one task."""
-    schema = pa.schema([("place", pa.int64()), ("digest", pa.binary()), ("anchor", pa.int64()), ("kept", pa.int64())])
+        for batch in batches:
+            for place, tie, pieces, common, text in zip(*(batch.column(i).to_pylist() for i in range(4)), batch.column(4)):
+                data, single = text.as_buffer().to_pybytes(), set(common)
+                at, found, starts = anchors(data, length)
+                for i in np.flatnonzero(np.isin(found, pieces)).tolist():
+                    piece, anchor, start, end = int(found[i]), int(at[i]), int(starts[i]), int(starts[i + 1])
+                    if piece in single:
+                        strings = ((data[j : j + length], anchor - j, 1) for j in range(start, end))
+                        around = [(xxhash.xxh3_64_intdigest(string) - (1 << 63), string, before, n) for string, before, n in strings]
+                    else:
+                        around = [(piece, data[start : end + length - 1], anchor - start, end - start)]
+                    where = place, tie, anchor
+                    for key in around:
+                        first[key] = min(first.get(key, where), where)
+                if len(first) > SORTED_AT_ONCE:
+                    yield flushed()
+        yield flushed()
+
+    listed = texts.select("place", "tie", "pieces", "common", "text")
+    return listed.mapInArrow(per_task, "piece long, context binary, before int, count int, place long, tie int, anchor long")
+
+
+def _first_strings(contexts: DataFrame, length: int) -> DataFrame:
+    """``(place, tie, anchor, kept)``: strings without an earlier equal, as bits of :func:`first_strings`."""
+    schema = pa.schema([("place", pa.int64()), ("tie", pa.int32()), ("anchor", pa.int64()), ("kept", pa.int64())])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = _rows(batches), []
@@ -243,34 +260,23 @@ def _first_of_small_groups(contexts: DataFrame, length: int) -> DataFrame:
             end = len(held)
             while following and end and held[end - 1][0] == following[0]:
                 end -= 1
-            if ready := sorted(held[:end], key=lambda row: row[4:]):
-                _, found, before, count, place, digest, anchor = zip(*ready)
+            distinct: dict[tuple, tuple] = {}
+            for row in sorted(held[:end], key=lambda row: row[4:]):
+                distinct.setdefault(row[1:4], row)
+            if distinct:
+                _, found, before, count, place, tie, anchor = zip(*distinct.values())
                 kept = first_strings(list(found), np.array(before), np.array(count), length)
-                yield _table(list(zip(place, digest, anchor, kept.tolist())), schema)
+                yield _table([row for row in zip(place, tie, anchor, kept.tolist()) if row[3]], schema)
             held = held[end:]
             if following is None:
                 return
             held.append(following)
 
-    columns = contexts.select("piece", "context", "before", "count", "place", "digest", "anchor")
-    by_piece = columns.repartition("piece").sortWithinPartitions("piece")
-    return by_piece.mapInArrow(per_task, "place long, digest binary, anchor long, kept long")
+    by_piece = contexts.repartition("piece").sortWithinPartitions("piece")
+    return by_piece.mapInArrow(per_task, "place long, tie int, anchor long, kept long")
 
 
-def _first_of_large_groups(contexts: DataFrame, length: int) -> DataFrame:
-    """The same string by string, so that an anchor with any number of surroundings spreads over tasks."""
-    start = F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("start")
-    strings = contexts.select("*", start).select(
-        F.expr(f"substring(context, start + 1, {length})").alias("string"),
-        F.struct("place", "digest", "anchor", (F.col("before") - F.col("start")).alias("distance")).alias("at"),
-    )
-    # An anchor further right with a string further left: of one text, the first start counts.
-    order = F.struct("at.place", "at.digest", (F.col("at.anchor") - F.col("at.distance")).alias("start"))
-    first = strings.groupBy("string").agg(F.min_by("at", order).alias("at"))
-    return first.select("at.place", "at.digest", "at.anchor", F.expr("shiftleft(1L, at.distance)").alias("kept"))
-
-
-def remove_repeated_passages(docs: DataFrame, length: int = 100, large: int = 1 << 16) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 100, common: int = 1 << 15) -> DataFrame:
     """``(doc_id, text, n_bytes, n_removed, n_spans)``: every document without what occurs earlier.
 
     Texts are taken as UTF-8, and ``text`` is what remains, as bytes, since a cut
@@ -281,36 +287,36 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, large: int = 1
     share its result. A null text is an empty one. Other columns are ignored.
 
     Exact copies of a text are told by their digest and sorted only once.
-    ``large`` is the number of different surroundings from which an anchor is
-    spread over several tasks; it changes no result. ``length`` may be 41 to 103.
+    An anchor in more than ``common`` places is spread over several tasks, which
+    changes no result. ``length`` may be 41 to 102.
     """
-    if not PIECE < length <= PIECE + 63:
-        raise ValueError(f"length must be {PIECE + 1} to {PIECE + 63}, not {length}")
+    if not PIECE < length <= PIECE + 62:
+        raise ValueError(f"length must be {PIECE + 1} to {PIECE + 62}, not {length}")
     data = F.coalesce("text", F.lit("")).cast("binary")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), data.alias("text")).select(
-        "doc_id", "text", F.coalesce("doc_id", F.lit(_FIRST)).alias("place"), F.unhex(F.md5("text")).alias("digest"), F.xxhash64("text").alias("text_hash")
+        "doc_id", "text", F.coalesce("doc_id", F.lit(_FIRST)).alias("place"), F.unhex(F.md5("text")).alias("digest")
     )
     long_enough = texts.where(F.length("text") >= length)
-    originals = materialised(long_enough.groupBy("digest", "text_hash").agg(F.min("place").alias("place")))
+    copies = long_enough.groupBy("digest").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("copies"))
+    tie = F.row_number().over(Window.partitionBy("place").orderBy("digest"))
+    originals = copies.select("place", "digest", "copies", tie.alias("tie"))
 
     found = _anchor_hashes(long_enough, length)
-    repeated = found.groupBy("piece").agg((F.max("again") | (F.min("text_hash") != F.max("text_hash"))).alias("again"))
-    repeated = materialised(repeated.where("again").select("piece"))
-    per_text = found.select("piece", "text_hash").join(repeated, "piece").groupBy("text_hash").agg(F.collect_set("piece").alias("pieces"))
-    listed = materialised(originals.join(per_text, "text_hash", "left").select("place", "digest", "pieces"))
-
-    around = _surroundings(long_enough.join(listed.where("pieces is not null"), ["place", "digest"]), length)
-    first = F.min(F.struct("place", "digest", "anchor")).alias("first")
-    contexts = materialised(around.groupBy("piece", "context", "before", "count").agg(first).select("piece", "context", "before", "count", "first.*"))
-    hot = materialised(contexts.groupBy("piece").count().where(F.col("count") > large).select("piece"))
-    if hot.isEmpty():
-        kept = _first_of_small_groups(contexts, length)
-    else:
-        kept = _first_of_small_groups(contexts.join(hot, "piece", "left_anti"), length).union(
-            _first_of_large_groups(contexts.join(hot, "piece", "left_semi"), length)
+    repeated = materialised(found.groupBy("piece").agg(F.sum("n").alias("total")).where("total > 1"))
+    in_text = F.collect_list(F.struct("piece", "n", "total")).alias("found")
+    per_text = found.join(repeated, "piece").groupBy("place").agg(in_text)
+    # A piece that a text has once, and else only its exact copies, is not repeated.
+    again = F.filter("found", lambda piece: (piece.n > 1) | (piece.total > F.col("copies")))
+    listed = originals.join(per_text, "place", "left").select("place", "digest", "tie", again.alias("found"))
+    listed = materialised(
+        listed.select(
+            "place", "digest", "tie", F.array_distinct("found.piece").alias("pieces"),
+            F.filter("found", lambda piece: piece.total > common)["piece"].alias("common"),
         )
-    kept = kept.where("kept != 0").groupBy("place", "digest").agg(F.collect_list(F.struct("anchor", "kept")).alias("kept"))
-    plan = listed.join(kept, ["place", "digest"], "left").withColumn("original", F.lit(True))
+    )
+    around = _surroundings(long_enough.join(listed.where("size(pieces) > 0"), ["place", "digest"]), length)
+    kept = _first_strings(around, length).groupBy("place", "tie").agg(F.collect_list(F.struct("anchor", "kept")).alias("kept"))
+    plan = listed.join(kept, ["place", "tie"], "left").select("place", "digest", "pieces", "kept", F.lit(True).alias("original"))
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

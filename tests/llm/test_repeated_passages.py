@@ -54,12 +54,12 @@ def made_up_texts():
     return texts
 
 
-@pytest.mark.parametrize(("length", "large"), [(100, 1 << 16), (100, 2), (41, 1 << 16), (103, 0)])
-def test_edited_and_periodic_texts(spark, monkeypatch, length, large):
+@pytest.mark.parametrize(("length", "common"), [(100, 1 << 16), (100, 2), (41, 1 << 16), (102, 0)])
+def test_edited_and_periodic_texts(spark, monkeypatch, length, common):
     monkeypatch.setattr(repeated_passages, "SORTED_AT_ONCE", 16)
     monkeypatch.setattr(repeated_passages, "SCANNED_BYTES", 256)
     texts = made_up_texts()
-    assert found(documents(spark, texts), length=length, large=large) == plain_removal(texts.items(), length)
+    assert found(documents(spark, texts), length=length, common=common) == plain_removal(texts.items(), length)
 
 
 def test_odd_rows(spark):
