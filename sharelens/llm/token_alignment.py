@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import hashlib
 import heapq
-import os
+import json
 import re
+import struct
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache
@@ -32,13 +33,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from sharelens.llm.distributed import materialised
 
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No token of either kind goes on from a character into white space.
 UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+# Where the byte-level vocabulary splits texts before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_UNITS = 500_000
 CACHED_LENGTH = 40
 RUN_LINKS = 4_000_000
@@ -57,30 +60,28 @@ class Aligner(dict[str, Unit | None]):
 
     def __init__(self, bytes_path: str, pieces_path: str) -> None:
         super().__init__()
-        self._first = Tokenizer.from_file(bytes_path)
-        self._first.encode_special_tokens = True
+        with open(bytes_path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
         # The vocabulary spells bytes as letters: printable ones as themselves, the rest from U+0100 on.
         printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         others = iter(range(0x100, 0x200))
-        self._bytes = {chr(byte if byte in printable else next(others)): byte for byte in range(0x100)}
+        letters = {chr(byte if byte in printable else next(others)): byte for byte in range(0x100)}
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items()}
+        self._first = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._first_bytes = {i: token for token, i in ranks.items()}
         self._second = SentencePieceProcessor(model_file=pieces_path)
-
-    def _first_tokens(self, text: str) -> list[tuple[int, bytes]]:
-        found = self._first.encode(text, add_special_tokens=False)
-        return [(i, bytes(map(self._bytes.__getitem__, token))) for i, token in zip(found.ids, found.tokens)]
-
-    def _second_tokens(self, text: str) -> list[tuple[int, bytes]]:
-        # The tokenizer puts a space before every text; where there is none, that space is a token of its own.
-        spaced = text.startswith(" ")
-        # An empty text would get no space.
-        ids = [self._second.piece_to_id("▁")] if text == " " else self._second.encode(text[1:] if spaced else text)
-        tokens = [(i, self._spelled(i)) for i in ids]
-        return tokens if spaced else tokens[1:]
+        self._second_bytes = [self._spelled(i) for i in range(self._second.get_piece_size())]
 
     def _spelled(self, token: int) -> bytes:
         piece = self._second.id_to_piece(token)
         return bytes([int(piece[3:5], 16)]) if self._second.is_byte(token) else piece.replace("▁", " ").encode()
 
+    def _second_ids(self, text: str) -> list[int]:
+        # The tokenizer puts a space before every text but an empty one. Where the text has none, that space is a token of its own.
+        if text == " ":
+            return [self._second.piece_to_id("▁")]
+        return self._second.encode(text[1:]) if text[0] == " " else self._second.encode(text)[1:]
+
     def __missing__(self, text: str) -> Unit | None:
         unit = self._aligned(text)
         if len(text) <= CACHED_LENGTH:
@@ -88,19 +89,24 @@ class Aligner(dict[str, Unit | None]):
         return unit
 
     def _aligned(self, text: str) -> Unit | None:
-        first, second = self._first_tokens(text), self._second_tokens(text)
-        whole = text.encode()
-        if any(b"".join(part for _, part in tokens) != whole for tokens in (first, second)):
+        first, second = self._first.encode_ordinary(text), self._second_ids(text)
+        parts = [self._first_bytes[i] for i in first], [self._second_bytes[i] for i in second]
+        if not b"".join(parts[0]) == b"".join(parts[1]) == text.encode():
             return None
-        ends = [np.cumsum([len(part) for _, part in tokens]) for tokens in (first, second)]
-        shared = np.intersect1d(*ends)
-        groups, links, at = [], [], (0, 0)
-        for upto in zip(*(np.searchsorted(e, shared, side="right").tolist() for e in ends)):
-            a, b = ([i for i, _ in tokens[start:end]] for tokens, start, end in zip((first, second), at, upto))
-            groups.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-            links.append(np.add.outer(np.array(a, np.int64) << 32, np.array(b, np.int64)).ravel())
-            at = upto
-        return Unit(np.array([len(first), len(second), len(groups)], np.int64).tobytes(), ";".join(groups), np.concatenate(links).tobytes())
+        groups, links, rest, b, behind = [], [], iter(zip(second, parts[1])), [], 0
+        a: list[int] = []
+        for token, part in zip(first, parts[0]):
+            a.append(token)
+            behind += len(part)
+            while behind > 0:
+                other, part = next(rest)
+                b.append(other)
+                behind -= len(part)
+            if not behind:
+                groups.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
+                links += [i << 32 | j for i in a for j in b]
+                a, b = [], []
+        return Unit(struct.pack("<3q", len(first), len(second), len(groups)), ";".join(groups), struct.pack(f"<{len(links)}q", *links))
 
     def of_text(self, text: str) -> list[Unit] | None:
         """The units of a space and the text; None when its tokens do not spell it."""
@@ -113,7 +119,6 @@ class Aligner(dict[str, Unit | None]):
 @cache
 def aligner(bytes_path: str, pieces_path: str) -> Aligner:
     """One table of units per Python worker, kept from task to task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     return Aligner(bytes_path, pieces_path)
 
 
