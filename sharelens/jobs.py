@@ -10,8 +10,12 @@ new one, so they never replace what is published.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import replace
+from threading import Event
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +33,8 @@ from sharelens.plans.recommend import recommend_new_users as recommend_new
 from sharelens.session import scratch_dir, store_root
 from sharelens.sources import requests as ingest
 from sharelens.sources import wide_rows
-from sharelens.sources.store import ShareStore
+from sharelens.sources.deliveries import take_in
+from sharelens.sources.store import ShareStore, StoreReset
 from sharelens.sources.tables import read_table
 
 DEFAULT = RecommenderConfig()
@@ -57,32 +62,39 @@ def lasting_store(spark: SparkSession) -> ShareStore:
     return ShareStore(spark, store_root(spark))
 
 
+def _load(store: ShareStore, tables_dir: str) -> ShareStore:
+    """Fill a new store with the given share log and stored results."""
+    store.append_log(_log(store.spark, tables_dir), batch_id=0, source="given share log")
+    store.write_results(_stored(store.spark, tables_dir))
+    return store
+
+
 def loaded_store(spark: SparkSession, tables_dir: str) -> ShareStore:
     """A new store that holds the given share log and stored results."""
-    store = ShareStore(spark, scratch_dir(spark, "store"))
-    store.append_log(_log(spark, tables_dir), batch_id=0, source=f"{tables_dir}/share_log")
-    store.write_results(_stored(spark, tables_dir))
-    return store
+    return _load(ShareStore(spark, scratch_dir(spark, "store")), tables_dir)
 
 
-def _ingest(store: ShareStore, tables_dir: str) -> None:
-    """Take the given share requests into the store; taking them in again changes nothing."""
-    checked = materialize(ingest.check_requests(read_table(store.spark, tables_dir, "share_requests")))
-    source = f"{tables_dir}/share_requests"
-    store.append_log(ingest.valid_rows(checked), batch_id=0, source=source)
-    store.quarantine(ingest.rejected_requests(checked), batch_id=0, source=source)
+def _take_in_requests(store: ShareStore, tables_dir: str) -> str:
+    return take_in(store, read_table(store.spark, tables_dir, "share_requests"))
+
+
+def _documents(log: DataFrame, tables_dir: str, only_users: DataFrame | None = None) -> DataFrame:
+    """Result documents from ``log`` with the given factors."""
+    return render_docs(recommend_given(log, *_vectors(log.sparkSession, tables_dir), only_users=only_users).ranked)
 
 
 def _publish(store: ShareStore, new_docs: DataFrame, stale: str = DEFAULT.stale) -> DataFrame:
-    """Merge a run's documents into the store's results; ``new_docs`` must be materialised, since it is read twice."""
-    store.write_results(results.upsert_results(store.results(), new_docs, stale))
+    """Publish a run's documents, and return what the store then serves."""
+    with store.run() as run:
+        store.publish(new_docs, run, complete=stale == "drop")
     return store.results()
 
 
-def _publish_from_log(spark: SparkSession, store: ShareStore, tables_dir: str) -> DataFrame:
+def _publish_from_log(store: ShareStore, tables_dir: str) -> DataFrame:
     """Recommend from the store's whole log with the given factors and publish."""
-    users_v, links_v = _vectors(spark, tables_dir)
-    return _publish(store, materialize(render_docs(recommend_given(store.share_log(), users_v, links_v).ranked)))
+    with store.run() as run:
+        store.publish(_documents(store.share_log(), tables_dir), run)
+    return store.results()
 
 
 # -- wide rows ------------------------------------------------------------------------
@@ -134,7 +146,7 @@ def backfill_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_share_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share-log rows of the valid requests, appended to the store's log; rejects quarantined."""
     store = lasting_store(spark)
-    _ingest(store, tables_dir)
+    _take_in_requests(store, tables_dir)
     return store.share_log()
 
 
@@ -389,7 +401,7 @@ def render_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_with_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Results of the whole job with given factors, published as a complete snapshot."""
-    return _publish(lasting_store(spark), materialize(render_docs(_given(spark, tables_dir).ranked)))
+    return _publish(lasting_store(spark), render_docs(_given(spark, tables_dir).ranked))
 
 
 def recommend_continuous_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,7 +428,7 @@ def parse_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _upsert(spark: SparkSession, tables_dir: str, stale: str) -> DataFrame:
     store = ShareStore(spark, scratch_dir(spark, "store"))
     store.write_results(_stored(spark, tables_dir))
-    return _publish(store, materialize(render_docs(_given(spark, tables_dir).ranked)), stale)
+    return _publish(store, render_docs(_given(spark, tables_dir).ranked), stale)
 
 
 def upsert_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -476,23 +488,85 @@ def kept_stale_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def requests_to_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw requests to published results: ingest, then the job with given factors."""
     store = lasting_store(spark)
-    _ingest(store, tables_dir)
-    return _publish_from_log(spark, store, tables_dir)
+    _take_in_requests(store, tables_dir)
+    return _publish_from_log(store, tables_dir)
 
 
 def refresh_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A scheduled run on a store with a log and results: take in new requests, rescore everyone, publish.
+    """A scheduled run on a lasting store: take in new requests, rescore everyone, publish.
+
+    A store that nothing was written to starts with the given log and results;
+    later runs build on what is there. Returns the results that lookups read from
+    then on; ``updated`` marks the documents of this run.
+    """
+    store = lasting_store(spark)
+    if store.is_new():
+        _load(store, tables_dir)
+    _take_in_requests(store, tables_dir)
+    with store.run() as run:
+        store.publish(_documents(store.share_log(), tables_dir), run)
+    return store.written_results().select("user_id", "result_json", (F.col("run") == run.id).alias("updated"))
+
 
-    Returns the results that lookups read from then on; ``updated`` marks the
-    documents of this run.
+def refresh_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give users with new shares their results at once, while a run over everyone goes on.
+
+    The quick run knows more of the log, so its documents stand whichever run ends
+    first. ``source`` tells where each document comes from.
     """
     store = loaded_store(spark, tables_dir)
-    _ingest(store, tables_dir)
-    users_v, links_v = _vectors(spark, tables_dir)
-    new_docs = materialize(render_docs(recommend_given(store.share_log(), users_v, links_v).ranked))
-    written = new_docs.select("user_id", F.lit(True).alias("new"))
-    published = _publish(store, new_docs).join(written, "user_id", "left")
-    return published.select("user_id", "result_json", F.coalesce("new", F.lit(False)).alias("updated"))
+    started = Event()
+
+    def run_over_everyone() -> str:
+        try:
+            with store.run() as run:
+                log = store.share_log()
+                started.set()
+                store.publish(_documents(log, tables_dir), run)
+                return run.id
+        finally:
+            started.set()
+
+    with ThreadPoolExecutor(1) as pool:
+        full = pool.submit(inheritable_thread_target(spark)(run_over_everyone))
+        started.wait()
+        delivery = _take_in_requests(store, tables_dir)
+        with store.run() as quick:
+            active = store.delivered_log(delivery).select("user_id")
+            store.publish(_documents(store.share_log(), tables_dir, active), quick)
+        source = F.when(F.col("run") == quick.id, "quick").when(F.col("run") == full.result(), "full").otherwise("stored")
+    return store.written_results().select("user_id", "result_json", source.alias("source"))
+
+
+def restart_after_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reset a store while its results are being refreshed, then fill it from new requests.
+
+    Every lookup is asked after the reset and again at the end; nothing from
+    before the reset is served.
+    """
+    store = loaded_store(spark, tables_dir)
+    lookups = read_table(spark, tables_dir, "result_lookups")
+    started = Event()
+
+    def refresh() -> None:
+        try:
+            with suppress(StoreReset), store.run() as run:
+                started.set()
+                store.publish(_documents(store.share_log(), tables_dir), run)
+        finally:
+            started.set()
+
+    with ThreadPoolExecutor(1) as pool:
+        interrupted = pool.submit(inheritable_thread_target(spark)(refresh))
+        started.wait()
+        store.reset()
+        interrupted.result()
+    after_reset = materialize(results.lookup_results(lookups, store.results()))
+    _take_in_requests(store, tables_dir)
+    after_restart = results.lookup_results(lookups, _publish_from_log(store, tables_dir))
+    return after_restart.withColumnRenamed("result_json", "after_restart").join(
+        after_reset.select("lookup_id", F.col("result_json").alias("after_reset")), "lookup_id"
+    ).select("lookup_id", "user_id", "after_reset", "after_restart")
 
 
 def reset_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -547,6 +621,25 @@ SELECT user_id, result_json, true AS updated FROM new_docs
 UNION ALL
 SELECT user_id, result_json, false FROM stored_results WHERE user_id NOT IN (SELECT user_id FROM new_docs)
 """
+REFRESHED_ACTIVE_USERS_SQL = f"""
+WITH arrived AS ({ingest.INGESTED_ROWS_SQL}),
+enlarged AS (SELECT * FROM share_log UNION ALL BY NAME SELECT * FROM arrived),
+quick AS (
+    WITH share_log AS (SELECT * FROM enlarged)
+    SELECT * FROM ({RENDERED_RESULTS_SQL}) WHERE user_id IN (SELECT user_id FROM arrived)
+),
+everyone AS ({RENDERED_RESULTS_SQL})
+SELECT user_id, result_json, 'quick' AS source FROM quick
+UNION ALL
+SELECT user_id, result_json, 'full' FROM everyone WHERE user_id NOT IN (SELECT user_id FROM quick)
+UNION ALL
+SELECT user_id, result_json, 'stored' FROM stored_results
+WHERE user_id NOT IN (SELECT user_id FROM quick) AND user_id NOT IN (SELECT user_id FROM everyone)
+"""
+RESTARTED_AFTER_RESET_SQL = f"""
+SELECT lookup_id, user_id, '{{}}' AS after_reset, result_json AS after_restart
+FROM ({results.looked_up_results_sql(RESULTS_FROM_REQUESTS_SQL)})
+"""
 RESET_COUNTS_SQL = """
 SELECT 'share_log' AS table_name, count(*) AS rows_before, 0::BIGINT AS rows_after FROM share_log
 UNION ALL

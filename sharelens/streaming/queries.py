@@ -20,10 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sharelens.operators.results import upsert_results
 from sharelens.operators.shares import current_shares, link_stats
-from sharelens.plans.recommend import materialize
-from sharelens.sources.requests import check_requests, rejected_requests, valid_rows
+from sharelens.sources.deliveries import take_in
 from sharelens.sources.store import ShareStore
 from sharelens.streaming.changelog import ChangeLog
 from sharelens.schemas import LINKS, SHARES
@@ -85,15 +83,9 @@ def stream_link_stats(log_stream: DataFrame, root: str, checkpoint: str, availab
     return _start(current_shares(log_stream), sink, checkpoint, "update", available_now, name)
 
 
-def _ingest_batch(store: ShareStore, requests: DataFrame, batch_id: int, source: str) -> int:
-    """Append a batch's valid rows to the log and quarantine its rejects; return rows appended."""
-    checked = check_requests(requests).persist()
-    try:
-        store.append_log(valid_rows(checked), batch_id, source)
-        store.quarantine(rejected_requests(checked), batch_id, source)
-    finally:
-        checked.unpersist()
-    return store.log_batch(batch_id, source).count()
+def _take_in_batch(store: ShareStore, requests: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
+    """Take a batch's new requests into the store; returns the log rows they add."""
+    return store.delivered_log(take_in(store, requests, store.batch_key(batch_id, checkpoint)))
 
 
 def stream_ingest(request_stream: DataFrame, store: ShareStore, checkpoint: str, available_now: bool = False,
@@ -104,7 +96,7 @@ def stream_ingest(request_stream: DataFrame, store: ShareStore, checkpoint: str,
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _ingest_batch(store, batch, batch_id, checkpoint)
+        _take_in_batch(store, batch, batch_id, checkpoint)
 
     return _start(request_stream, sink, checkpoint, "append", available_now, name or store.stream_name(checkpoint))
 
@@ -122,9 +114,9 @@ def stream_refresh(request_stream: DataFrame, store: ShareStore, checkpoint: str
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if _ingest_batch(store, batch, batch_id, checkpoint) == 0:
+        if _take_in_batch(store, batch, batch_id, checkpoint).isEmpty():
             return
-        docs = materialize(recommend(store.share_log()))  # read twice below, scored once
-        store.write_results(upsert_results(store.results(), docs, stale))
+        with store.run() as run:
+            store.publish(recommend(store.share_log()), run, complete=stale == "drop")
 
     return _start(request_stream, sink, checkpoint, "append", available_now, name or store.stream_name(checkpoint))

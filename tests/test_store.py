@@ -1,13 +1,41 @@
-"""The share store with several writers and readers."""
+"""The share store with several writers and readers, repeated deliveries and resets."""
 
 from __future__ import annotations
 
+import json
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+from pyspark import inheritable_thread_target
+from pyspark.sql import functions as F
+
+from sharelens import jobs
 from sharelens.schemas import RESULTS, SHARE_LOG
+from sharelens.session import STORE_DIR_KEY
+from sharelens.sources.deliveries import delivery_report, take_in
 from sharelens.sources.requests import ingest_requests
-from sharelens.sources.store import ShareStore
+from sharelens.sources.store import ShareStore, StoreReset
 from tests.conftest import rows_of
 
 
+@pytest.fixture()
+def store(spark, tmp_path):
+    return ShareStore(spark, str(tmp_path / "store"))
+
+
+def docs(spark, **documents):
+    return spark.createDataFrame(list(documents.items()), RESULTS)
+
+
+def requests(spark, *rows):
+    """Requests made up for the test, from an id and the urls a user ``u`` shares; None makes a broken body."""
+    bodies = [
+        (i, "{" if urls is None else json.dumps({"user": "u", "links": [{"url": url, "title": "t", "time": 1} for url in urls]}))
+        for i, urls in rows
+    ]
+    return spark.createDataFrame(bodies, "request_id long, body string").withColumn("received_at", F.lit("2026-01-05").cast("timestamp"))
+
+
 def test_two_writers_lose_nothing_and_see_each_other(spark, tmp_path):
     one, other = (ShareStore(spark, str(tmp_path / "store")) for _ in range(2))
     share = [("u", "a", "A", 1, 1, 0)], [("u", "b", "B", 2, 1, 0)]
@@ -22,6 +50,86 @@ def test_two_writers_lose_nothing_and_see_each_other(spark, tmp_path):
     assert one.results().schema == RESULTS
 
 
+def test_simultaneous_publishes_lose_no_user(spark, store):
+    def publish(writer):
+        for n in range(3):
+            with store.run() as run:
+                store.publish(docs(spark, **{f"user {writer} {n}": "{}", "shared": f"{writer} {n}"}), run)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(inheritable_thread_target(publish), range(4)))
+    users = sorted(r.user_id for r in store.results().collect())
+    assert users == sorted([f"user {w} {n}" for w in range(4) for n in range(3)] + ["shared"])
+    before = rows_of(store.results())
+    store.compact_results()
+    assert rows_of(store.results()) == before and len(store._result_commits()) == 1
+
+
+def test_documents_from_a_longer_log_stand_whichever_run_ends_first(spark, store):
+    with store.run() as slow:
+        take_in(store, requests(spark, (1, ["a"])))
+        with store.run() as quick:
+            store.publish(docs(spark, u="quick"), quick)
+        store.publish(docs(spark, u="slow", v="slow"), slow)
+    assert rows_of(store.results()) == [("u", "quick"), ("v", "slow")]
+
+
+def test_each_request_is_taken_in_once(spark, store):
+    first = requests(spark, (1, ["a", "b"]), (2, None), (3, []), (1, ["a", "b"]))
+    second = requests(spark, (2, None), (3, []), (4, ["c"]))
+    reports = [delivery_report(store, sent, take_in(store, sent)).first() for sent in (first, second, first, second)]
+    assert [tuple(r) for r in reports] == [(3, 0, 1, 2), (3, 2, 0, 1), (3, 3, 0, 0), (3, 3, 0, 0)]
+    assert [(r.request_id, r.url) for r in store.share_log().orderBy("request_id", "pos").collect()] == [(1, "a"), (1, "b"), (4, "c")]
+    assert rows_of(store.quarantined()) == [(2, "malformed", "{")]
+
+
+def test_a_repeated_batch_replaces_itself(spark, store):
+    for _ in range(2):
+        take_in(store, requests(spark, (1, ["a"])), store.batch_key(7, "stream"))
+    assert store.share_log().count() == 1
+
+
+def test_a_run_from_before_a_reset_publishes_nothing(spark, store):
+    other = ShareStore(spark, store.root)
+    with pytest.raises(StoreReset), store.run() as run:
+        other.reset()
+        store.publish(docs(spark, u="old"), run)
+    with pytest.raises(StoreReset), store.run() as run:
+        other._commit("reset", "", "as another application does")
+        store.publish(docs(spark, u="old"), run)
+    assert store.results().isEmpty()
+    store.write_results(docs(spark, u="new"))
+    assert rows_of(other.results()) == [("u", "new")]
+
+
+def test_lookups_skip_files(spark, store):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # a small table is one file otherwise
+    try:
+        store.write_results(spark.range(2000).select(F.format_string("u%05d", "id").alias("user_id"), F.lit("{}").alias("result_json")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = store.results().groupBy(F.input_file_name()).agg(F.min("user_id"), F.max("user_id")).collect()
+    ends = sorted((low, high) for _, low, high in files)
+    assert len(ends) > 1 and all(one[1] < other[0] for one, other in zip(ends, ends[1:]))
+    few = store.results().where(F.col("user_id").isin("u00001", "u00002"))
+    assert "PushedFilters: [In(user_id" in few._jdf.queryExecution().toString() and few.count() == 2
+
+
+def test_a_second_refresh_builds_on_the_first(spark, data_root, tmp_path):
+    tables = str(data_root / "sf0.001")
+    spark.conf.set(STORE_DIR_KEY, str(tmp_path / "lasting"))
+    try:
+        first = rows_of(jobs.refresh_store(spark, tables))
+        log = jobs.lasting_store(spark).share_log().count()
+        with jobs.lasting_store(spark).run() as run:
+            jobs.lasting_store(spark).publish(docs(spark, newcomer="{}"), run)
+        second = rows_of(jobs.refresh_store(spark, tables))
+    finally:
+        spark.conf.unset(STORE_DIR_KEY)
+    assert second == sorted([*first, ("newcomer", "{}", False)])
+    assert ShareStore(spark, str(tmp_path / "lasting")).share_log().count() == log
+
+
 def test_text_after_the_object_is_rejected_and_the_last_of_repeated_keys_counts(spark):
     # Request bodies made up for the test.
     good = '{"user": "u", "links": []}'
