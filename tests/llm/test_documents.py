@@ -314,6 +314,14 @@ def test_versions_with_odd_rows(spark):
     assert paragraph_sketch.compare_with_edits(empty_documents(spark)).count() == 0
 
 
+def test_many_short_lines_have_different_digests():
+    """Lines of one to three letters, each many times over."""
+    text = "\n".join("abcdefgh"[i % 8] * (1 + i % 3) for i in range(3000))
+    assert len(set(paragraph_sketch.digests(text))) == 3000
+    one, other = map(paragraph_sketch.Sketch.of, (text, "a\nb"))
+    assert paragraph_sketch.likeness(one, other) == pytest.approx(2 / 3000)
+
+
 def test_peeling_recovers_the_differing_paragraphs():
     one, two = (paragraph_sketch.digests("\n".join(f"paragraph {i}" for i in r)) for r in (range(40), range(5, 43)))
     found = None
