@@ -24,6 +24,9 @@ class RecommenderConfig:
     reg_param: float = 0.01
     alpha: float = 1.0
     seed: int = 42
+    # Decimals that ratings are rounded to before links are compared; None: not at all.
+    # Links with the same sharers have the same rating only up to rounding errors.
+    rating_digits: int | None = None
     # "integer": freshness and popularity are scaled by integer division, so
     # each is 0 or 1; "continuous": real division, values in [0, 1].
     scaling: str = "integer"

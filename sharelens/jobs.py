@@ -23,13 +23,15 @@ from sharelens.config import RecommenderConfig
 from sharelens.functions.results_json import parse_results as parse_result_docs
 from sharelens.functions.results_json import render_results as render_docs
 from sharelens.functions import results_json
-from sharelens.operators import drift, freshness, ids, log_audit, ranking, results, scoring, shares, similar, sketches
+from sharelens.operators import candidate_bits, drift, freshness, ids, log_audit, popular, ranking, results, scoring, shares, similar, sketches
 from sharelens.operators.model import factor_table, train_factors
 from sharelens.operators.ranking import scale_signals as scale
 from sharelens.plans import evaluation
 from sharelens.plans.recommend import materialize, recommend_with_factors as recommend_given
 from sharelens.plans.recommend import recommend_all as recommend_trained
+from sharelens.plans.recommend import recommend_new_links as rank_new_links
 from sharelens.plans.recommend import recommend_new_users as recommend_new
+from sharelens.schemas import LINK_NUMBERS
 from sharelens.session import scratch_dir, store_root
 from sharelens.sources import requests as ingest
 from sharelens.sources import wide_rows
@@ -288,6 +290,14 @@ def predict_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- ids and model --------------------------------------------------------------------
 
 
+def compact_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's unseen links as bitmaps; the store's table ``link_numbers`` tells which bit is which link."""
+    seen = materialize(shares.seen_pairs(_log(spark, tables_dir)).distinct())
+    store = lasting_store(spark)
+    store.write_snapshot("link_numbers", ids.dense_ids(seen, "url", "iid"))
+    return candidate_bits.compact_candidates(seen, store.read_snapshot("link_numbers", LINK_NUMBERS))
+
+
 def encode_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense ids of users and URLs in code-point order, as one dictionary table."""
     users, urls = ids.encode_ids(_log(spark, tables_dir).select("user_id", "url"))
@@ -390,6 +400,13 @@ def recommend_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend_new(_log(spark, tables_dir), *_vectors(spark, tables_dir)).ranked
 
 
+def recommend_new_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links that came after the last training, new requests' included, for the users most likely to care."""
+    arrived = ingest.ingest_requests(read_table(spark, tables_dir, "share_requests")).rows
+    log = _log(spark, tables_dir).unionByName(arrived)
+    return rank_new_links(log, *_vectors(spark, tables_dir)).ranked
+
+
 def similar_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 links most like each link, to show beside it."""
     return similar.similar_links(read_table(spark, tables_dir, "link_vectors"))
@@ -445,6 +462,13 @@ def lookup_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.lookup_results(read_table(spark, tables_dir, "result_lookups"), _stored(spark, tables_dir))
 
 
+def answer_every_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every lookup answered, with popular links where the user has no recommendations."""
+    cur = materialize(_shares(spark, tables_dir))
+    lookups = read_table(spark, tables_dir, "result_lookups")
+    return popular.answer_every_lookup(lookups, _stored(spark, tables_dir), cur.select("user_id", "url"), materialize(shares.link_stats(cur)))
+
+
 def lookup_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.lookup_misses(read_table(spark, tables_dir, "result_lookups"), _stored(spark, tables_dir))
 
@@ -621,6 +645,7 @@ SELECT user_id, result_json, true AS updated FROM new_docs
 UNION ALL
 SELECT user_id, result_json, false FROM stored_results WHERE user_id NOT IN (SELECT user_id FROM new_docs)
 """
+ANSWERED_LOOKUPS_SQL = popular.answered_lookups_sql(LINK_STATS_SQL)
 REFRESHED_ACTIVE_USERS_SQL = f"""
 WITH arrived AS ({ingest.INGESTED_ROWS_SQL}),
 enlarged AS (SELECT * FROM share_log UNION ALL BY NAME SELECT * FROM arrived),

@@ -203,7 +203,8 @@ def _pair_emitter(rank: int | None, min_rating: float | None, emit_rows: int = 1
 
 
 def _best_links(
-    users: np.ndarray, items: np.ndarray, seen: tuple[np.ndarray, np.ndarray], k: int, width: int, min_rating: float | None
+    users: np.ndarray, items: np.ndarray, seen: tuple[np.ndarray, np.ndarray], k: int, width: int, min_rating: float | None,
+    digits: int | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """User rows, link columns and ratings of each user's best ``k`` unseen links, ties to the smaller column.
 
@@ -218,6 +219,8 @@ def _best_links(
     start, stop = 0, min(len(items), 4 * k, width)
     while start < len(items):
         scores = users @ items[start:stop].T
+        if digits is not None:
+            scores = np.round(scores, digits) + 0.0  # no negative zeros
         shared = slice(*np.searchsorted(seen_cols, [start, stop]))
         scores[seen_rows[shared], seen_cols[shared] - start] = np.nan
         better = scores > to_beat[:, None]
@@ -237,7 +240,8 @@ def _best_links(
     return rows, cols, ratings
 
 
-def _top_emitter(k: int, rank: int, scores_per_chunk: int, min_rating: float | None, payload: list[str]) -> Callable:
+def _top_emitter(k: int, rank: int, scores_per_chunk: int, min_rating: float | None, payload: list[str],
+                 digits: int | None = None) -> Callable:
     """Emit each user's best ``k`` unshared links of a task, rated at least ``min_rating`` when it is given."""
     side = max(1, math.isqrt(scores_per_chunk))
 
@@ -251,7 +255,7 @@ def _top_emitter(k: int, rank: int, scores_per_chunk: int, min_rating: float | N
             part = users[first : first + side]
             mine = (seen_rows >= first) & (seen_rows < first + side)
             # Links are sorted by URL inside the block, so the smaller column is the smaller URL.
-            r, c, ratings = _best_links(part, items, (seen_rows[mine] - first, seen_cols[mine]), k, side, min_rating)
+            r, c, ratings = _best_links(part, items, (seen_rows[mine] - first, seen_cols[mine]), k, side, min_rating, digits)
             if len(r):
                 columns = {name: np.asarray(getattr(row, name), dtype=object)[c] for name in payload}
                 yield pd.DataFrame({"user_id": user_ids[r + first], "url": urls[c], "rating": ratings, **columns})
@@ -319,7 +323,7 @@ def block_top_k(
     grid = _grid(users, items, seen, config, with_features=True, rows_per_user=config.top_k)
     if grid is None:
         return users.sparkSession.createDataFrame([], schema)
-    emitter = _top_emitter(config.top_k, rank or config.rank, config.scores_per_chunk, min_rating, payload)
+    emitter = _top_emitter(config.top_k, rank or config.rank, config.scores_per_chunk, min_rating, payload, config.rating_digits)
     return grid.tasks.mapInPandas(_per_task(emitter), schema)
 
 

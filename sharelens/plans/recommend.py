@@ -8,6 +8,7 @@ on the same shares.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import NamedTuple
 
 import numpy as np
@@ -102,6 +103,24 @@ def recommend_new_users(
     return recommend_from_shares(shares, new_factors, link_factors, config)
 
 
+def recommend_new_links(
+    share_log: DataFrame,
+    user_factors: DataFrame,
+    link_factors: DataFrame,
+    config: RecommenderConfig = RecommenderConfig(),
+) -> Recommendations:
+    """Rank the log's links without factors for all users with factors, leaving the model as it is.
+
+    A new link's factors solve the equation that training solves for every link,
+    over the users who have shared it. Links that no user with factors has
+    shared are not recommended.
+    """
+    shares = materialize(current_shares(share_log))
+    new_ratings = implicit_ratings(shares.join(link_factors.select("url"), "url", "left_anti"))
+    new_factors = solve_factors(new_ratings, user_factors, "user_id", "url", config, np.float64)
+    return recommend_from_shares(shares, user_factors, new_factors, replace(config, rating_digits=12))
+
+
 def empty_recommendations(share_log: DataFrame) -> Recommendations:
     spark = share_log.sparkSession
     shares = current_shares(share_log)

@@ -85,6 +85,8 @@ LINKS = StructType(
     ]
 )
 
+LINK_NUMBERS = StructType([StructField("url", StringType()), StructField("iid", IntegerType())])
+
 RESULTS = StructType([StructField("user_id", StringType()), StructField("result_json", StringType())])
 
 REJECTED = StructType(
