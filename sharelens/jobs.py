@@ -336,6 +336,11 @@ def evaluate_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.evaluate_holdout(_log(spark, tables_dir), DEFAULT)
 
 
+def compare_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ranking rule puts links that users went on to share nearest the top."""
+    return evaluation.compare_rankings(_log(spark, tables_dir), DEFAULT)
+
+
 def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.select_model(_log(spark, tables_dir), config=DEFAULT)
 
