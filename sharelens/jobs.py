@@ -23,7 +23,7 @@ from sharelens.config import RecommenderConfig
 from sharelens.functions.results_json import parse_results as parse_result_docs
 from sharelens.functions.results_json import render_results as render_docs
 from sharelens.functions import results_json
-from sharelens.operators import candidate_bits, drift, freshness, ids, log_audit, popular, ranking, results, scoring, shares, similar, sketches
+from sharelens.operators import candidate_bits, drift, explain, freshness, ids, log_audit, popular, ranking, results, scoring, shares, similar, sketches
 from sharelens.operators.model import factor_table, train_factors
 from sharelens.operators.ranking import scale_signals as scale
 from sharelens.plans import evaluation
@@ -497,6 +497,12 @@ def rate_stored_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.rate_stored_links(_stored(spark, tables_dir), *_vectors(spark, tables_dir))
 
 
+def explain_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of their own links speak most for each link in users' stored results."""
+    seen = materialize(shares.seen_pairs(_log(spark, tables_dir)).distinct())
+    return explain.explain_results(_stored(spark, tables_dir), seen, read_table(spark, tables_dir, "link_vectors"), DEFAULT)
+
+
 def recommendation_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of the links shown to users they went on to share, by place in the document."""
     lookups, stored = read_table(spark, tables_dir, "result_lookups"), read_table(spark, tables_dir, "stored_results")
