@@ -182,8 +182,13 @@ def distinct_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cur = _shares(spark, tables_dir)
-    return shares.enrich_shares(cur, shares.link_stats(cur))
+    """Each current share with its link's statistics.
+
+    They are materialised first: Spark only splits a very popular link over
+    tasks in a join whose sides are not grouped by the join's key right before it.
+    """
+    cur = materialize(_shares(spark, tables_dir))
+    return shares.enrich_shares(cur, materialize(shares.link_stats(cur)))
 
 
 def distinct_links(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from sharelens import jobs
 from sharelens.operators import log_audit, shares
 from sharelens.schemas import SHARE_LOG
 from tests.conftest import rows_of
@@ -109,3 +112,31 @@ def test_top_links_orders_by_sharers_then_freshness_then_url(spark):
     )
     got = [tuple(r) for r in shares.top_links(links, 3).orderBy("rank").collect()]
     assert got == [(1, "c", "C", 2, 30), (2, "a", "A", 2, 10), (3, "b", "B", 2, 10)]
+
+
+def test_a_very_popular_link_is_split_over_tasks(spark, tmp_path):
+    """Thresholds are lowered so that a small log counts as skewed."""
+    log = spark.range(40_000).select(
+        F.format_string("u%d", "id").alias("user_id"),
+        F.when(F.col("id") % 4 > 0, "popular").otherwise(F.format_string("l%d", F.col("id") % 997)).alias("url"),
+        F.lit("t").alias("title"), F.col("id").alias("shared_at"), F.col("id").alias("request_id"), F.lit(0).alias("pos"),
+    )
+    log.repartition(8).write.parquet(str(tmp_path / "share_log.parquet"))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10KB",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        enriched = jobs.enrich_shares(spark, str(tmp_path))
+        assert len(enriched.collect()) == 40_000
+        plan = enriched._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in plan
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
