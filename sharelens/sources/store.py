@@ -107,7 +107,10 @@ class ShareStore:
         return self._commits() == ("", [])
 
     def _read(self, paths: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if paths:
+            return self.spark.read.schema(schema).parquet(*paths)
+        # Known to be empty when a query is planned, so that joins with it fall away.
+        return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields)).where(F.lit(False))
 
     # -- runs -----------------------------------------------------------------------
     @contextmanager
