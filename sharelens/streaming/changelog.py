@@ -29,20 +29,22 @@ class ChangeLog:
     def write(self, changes: DataFrame, batch_id: int) -> None:
         changes.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
 
-    def _all(self) -> DataFrame | None:
+    def batch(self, batch_id: int) -> DataFrame:
+        """The changes of one written batch."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={batch_id}")
+
+    def changes(self) -> DataFrame:
+        """The changes of all batches, with their ``batch`` ids."""
         schema = StructType([*self.schema.fields, StructField("batch", LongType())])
         try:
             return self.spark.read.schema(schema).parquet(self.root)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
+                return self.spark.createDataFrame([], schema)
             raise
 
     def current(self) -> DataFrame:
         """Per key, the row written by the latest batch."""
-        changes = self._all()
-        if changes is None:
-            return self.spark.createDataFrame([], self.schema)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         latest = F.max_by(F.struct(*values), F.col("batch")).alias("v")
-        return changes.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
+        return self.changes().groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])

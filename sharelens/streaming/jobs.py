@@ -57,7 +57,7 @@ def stream_link_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     _use_rocksdb_state(spark)
     root = scratch_dir(spark, "stream-links")
     _run(queries.stream_link_stats(stream_table(spark, tables_dir, "share_log"), root, f"{root}/_checkpoint", True))
-    return queries.link_changes(spark, root).current()
+    return queries.link_differences(spark, root).current()
 
 
 def stream_ingest_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,14 +17,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sharelens.operators.shares import current_shares, link_stats
+from sharelens.operators.shares import current_shares
 from sharelens.sources.deliveries import take_in
 from sharelens.sources.store import ShareStore
 from sharelens.streaming.changelog import ChangeLog
-from sharelens.schemas import LINKS, SHARES
+from sharelens.streaming.link_differences import CHANGED, LinkDifferences, changed_shares
+from sharelens.schemas import SHARES
 
 
 def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str,
@@ -45,8 +45,8 @@ def share_changes(spark, root: str) -> ChangeLog:
     return ChangeLog(spark, f"{root}/current_shares", SHARES, ["user_id", "url"])
 
 
-def link_changes(spark, root: str) -> ChangeLog:
-    return ChangeLog(spark, f"{root}/link_stats", LINKS, ["url"])
+def link_differences(spark, root: str) -> LinkDifferences:
+    return LinkDifferences(spark, f"{root}/link_stats")
 
 
 def stream_shares(log_stream: DataFrame, root: str, checkpoint: str, available_now: bool = False,
@@ -63,24 +63,19 @@ def stream_link_stats(log_stream: DataFrame, root: str, checkpoint: str, availab
                       name: str | None = None) -> StreamingQuery:
     """Keep current shares and the link statistics of every URL under ``root``.
 
-    After each batch, the statistics of the URLs that batch touched are
-    recomputed from their current shares; other URLs are unchanged. Read the
-    result with ``link_changes(spark, root).current()``.
+    Each batch adds the differences it makes to the URLs it touches, and reads
+    no earlier batch. Read the results with ``share_changes(spark, root).current()``
+    and ``link_differences(spark, root).current()``.
     """
     spark = log_stream.sparkSession
-    shares_log = share_changes(spark, root)
-    links_log = link_changes(spark, root)
+    shares_log = ChangeLog(spark, share_changes(spark, root).root, CHANGED, ["user_id", "url"])
+    links = link_differences(spark, root)
 
     def sink(changed: DataFrame, batch_id: int) -> None:
         shares_log.write(changed, batch_id)
-        touched = shares_log.current().join(
-            spark.read.schema(SHARES).parquet(f"{shares_log.root}/batch={batch_id}").select("url").distinct(),
-            "url",
-            "left_semi",
-        )
-        links_log.write(link_stats(touched), batch_id)
-
-    return _start(current_shares(log_stream), sink, checkpoint, "update", available_now, name)
+        links.write(shares_log.batch(batch_id), batch_id)
+
+    return _start(changed_shares(log_stream), sink, checkpoint, "update", available_now, name)
 
 
 def _take_in_batch(store: ShareStore, requests: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:

@@ -56,13 +56,33 @@ def test_stream_shares_survive_restart_and_equal_batch(spark, data_root, folder)
             run(queries.stream_link_stats(stream_of(spark, inbox, SHARE_LOG), root, checkpoint, True))
     current = shares.current_shares(log)
     assert rows_of(queries.share_changes(spark, root).current()) == rows_of(current)
-    assert rows_of(queries.link_changes(spark, root).current()) == rows_of(shares.link_stats(current))
+    assert rows_of(queries.link_differences(spark, root).current()) == rows_of(shares.link_stats(current))
     # a restart with no new input writes nothing
     before = len(spark.read.parquet(f"{root}/current_shares").inputFiles())
     run(queries.stream_link_stats(stream_of(spark, inbox, SHARE_LOG), root, checkpoint, True))
     assert len(spark.read.parquet(f"{root}/current_shares").inputFiles()) == before
 
 
+def test_link_stats_follow_every_batch(spark, folder):
+    batches = [
+        [("a", "x", "zebra", 10, 1, 0), ("b", "x", "apple", 10, 1, 1), ("a", "y", "old", 5, 1, 2)],
+        [("a", "x", "ant", 10, 2, 0)],  # an equal time withdraws the greatest title
+        [("b", "x", "late", 3, 3, 0), ("c", "x", "later sharer", 4, 3, 1)],  # late rows, one of a new sharer
+        [("a", "x", "ant", 10, 2, 0), ("a", "y", "new", 6, 4, 0), ("a", "y", "new", 6, 4, 0)],  # repeated rows
+        [("b", "x", "bee", 10, 5, 0), ("d", "z", "first", 1, 5, 1)],
+    ]
+    root, inbox, seen = f"{folder}/state", f"{folder}/inbox", []
+    for number, rows in enumerate(batches):
+        seen += rows
+        spark.createDataFrame(rows, SHARE_LOG).coalesce(1).write.parquet(f"{inbox}/arrival={number:03d}")
+        run(queries.stream_link_stats(stream_of(spark, inbox, SHARE_LOG), root, f"{folder}/checkpoint", True))
+        expected = shares.link_stats(shares.current_shares(spark.createDataFrame(seen, SHARE_LOG)))
+        assert rows_of(queries.link_differences(spark, root).current()) == rows_of(expected)
+    changed = spark.read.parquet(f"{root}/current_shares/batch=3")
+    queries.link_differences(spark, root).write(changed, 3)  # repeated after a failure
+    assert rows_of(queries.link_differences(spark, root).current()) == rows_of(expected)
+
+
 def test_replayed_batch_changes_nothing(spark, folder):
     changes = queries.share_changes(spark, folder)
     batch = spark.createDataFrame([("u", "x", "t", 5)], "user_id string, url string, title string, shared_at bigint")
