@@ -208,34 +208,49 @@ def _best_links(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """User rows, link columns and ratings of each user's best ``k`` unseen links, ties to the smaller column.
 
-    Links are scored a stretch at a time. A score that does not beat the user's
-    k-th best so far is dropped at once, so only few are ever sorted.
+    Links are scored a stretch at a time, longest vectors first. No rating exceeds the
+    product of the two vectors' lengths, so a user is done once that product
+    for the next link is below the user's k-th best rating so far.
     """
-    by_column = np.argsort(seen[1])
-    seen_rows, seen_cols = seen[0][by_column], seen[1][by_column]
+    lengths = np.linalg.norm(items, axis=1)
+    longest = np.argsort(-lengths, kind="stable")
+    items, lengths = items[longest], lengths[longest]
+    # Room for rounding, both of the products and to ``digits``.
+    reach = np.linalg.norm(users, axis=1) * (1 + 1e-9)
+    margin = 0.0 if digits is None else 10.0**-digits
+    places = np.empty(len(items), dtype=np.int64)
+    places[longest] = np.arange(len(items))
+    by_place = np.argsort(places[seen[1]])
+    seen_rows, seen_places = seen[0][by_place], places[seen[1]][by_place]
     rows, cols = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     ratings = np.empty(0)
-    to_beat = np.full(len(users), -np.inf)
+    to_beat = np.full(len(users), -np.inf if min_rating is None else float(min_rating))
+    last_col = np.full(len(users), len(items))
+    open_users = np.arange(len(users))
     start, stop = 0, min(len(items), 4 * k, width)
     while start < len(items):
-        scores = users @ items[start:stop].T
+        # Written so that lengths which are not numbers rule nobody out.
+        open_users = open_users[~(reach[open_users] * lengths[start] + margin < to_beat[open_users])]
+        if not len(open_users):
+            break
+        scores = users[open_users] @ items[start:stop].T
         if digits is not None:
             scores = np.round(scores, digits) + 0.0  # no negative zeros
-        shared = slice(*np.searchsorted(seen_cols, [start, stop]))
-        scores[seen_rows[shared], seen_cols[shared] - start] = np.nan
-        better = scores > to_beat[:, None]
-        if min_rating is not None:
-            better &= scores >= min_rating
-        r, c = np.nonzero(better)
-        if len(r):
-            rows, cols = np.concatenate([rows, r]), np.concatenate([cols, c + start])
-            ratings = np.concatenate([ratings, scores[r, c]])
+        shared = slice(*np.searchsorted(seen_places, [start, stop]))
+        still_open = np.isin(seen_rows[shared], open_users)
+        scores[np.searchsorted(open_users, seen_rows[shared][still_open]), seen_places[shared][still_open] - start] = np.nan
+        r, c = np.nonzero(scores >= to_beat[open_users, None])
+        found, r, c = scores[r, c], open_users[r], longest[c + start]
+        better = (found > to_beat[r]) | (c < last_col[r])
+        if better.any():
+            rows, cols = np.concatenate([rows, r[better]]), np.concatenate([cols, c[better]])
+            ratings = np.concatenate([ratings, found[better]])
             order = np.lexsort((cols, -ratings, rows))
             place = np.arange(len(rows)) - np.searchsorted(rows[order], rows[order])
             order, place = order[place < k], place[place < k]
             rows, cols, ratings = rows[order], cols[order], ratings[order]
             last = place == k - 1
-            to_beat[rows[last]] = ratings[last]
+            to_beat[rows[last]], last_col[rows[last]] = ratings[last], cols[last]
         start, stop = stop, min(len(items), stop + min(stop, width))
     return rows, cols, ratings
 

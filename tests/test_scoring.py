@@ -102,3 +102,21 @@ def test_empty_sides_give_empty_results(spark, factors):
     none = u.limit(0)
     assert scoring.block_pairs(none, l, s, SMALL_BLOCKS).count() == 0
     assert scoring.block_top_k(u, l.limit(0), s, SMALL_BLOCKS).count() == 0
+
+
+@pytest.mark.parametrize("digits", [None, 1])
+@pytest.mark.parametrize("min_rating", [None, 0.0])
+def test_best_links_with_equal_ratings_and_lengths_of_all_kinds(min_rating, digits):
+    rng = np.random.default_rng(3)
+    # Whole numbers, so that many ratings are equal; lengths differ widely, and some vectors are zero.
+    users = rng.integers(-2, 3, (40, 3)).astype(float)
+    items = rng.integers(-2, 3, (500, 3)) * rng.integers(0, 12, (500, 1)).astype(float)
+    seen = np.nonzero(rng.random((40, 500)) < 0.2)
+    scores = users @ items.T
+    scores[seen] = np.nan
+    expected = []
+    for user, row in enumerate(scores):
+        allowed = [(-rating, col) for col, rating in enumerate(row) if rating >= (-np.inf if min_rating is None else min_rating)]
+        expected += [(user, col, -rating) for rating, col in sorted(allowed)[:5]]
+    rows, cols, ratings = scoring._best_links(users, items, seen, 5, 64, min_rating, digits)
+    assert list(zip(rows.tolist(), cols.tolist(), ratings.tolist())) == expected
