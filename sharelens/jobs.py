@@ -347,7 +347,7 @@ def compare_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluation.select_model(_log(spark, tables_dir), config=DEFAULT)
+    return evaluation.select_in_rounds(_log(spark, tables_dir), config=DEFAULT)
 
 
 def recommend_with_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,6 +119,27 @@ def test_held_out_shares_are_found_again(spark, tables, log):
     assert {r.hits for r in evaluation.compare_rankings(made.limit(0)).collect()} == {0}
 
 
+def test_settings_are_selected_in_rounds(spark, monkeypatch):
+    """Hit counts are given here, by rank and iterations; the fits have tests of their own."""
+    hits = {(10, 5): 0, (10, 10): 0, (10, 20): 6, (1, 5): 9, (1, 10): 1, (2, 5): 8, (2, 10): 7, (2, 20): 6, (3, 5): 7, (3, 10): 5}
+    fits = []
+
+    def score(train, hidden, config):
+        fits.append((config.rank, config.max_iter))
+        n = hits.get((config.rank, config.max_iter), 0)
+        return spark.createDataFrame([(10, n, n / 10)], "users long, hits long, hit_rate double")
+
+    monkeypatch.setattr(evaluation, "_score_holdout", score)
+    log = spark.createDataFrame([("u", "x", "t", 1, 1, 0)], SHARE_LOG)
+    trials = evaluation.select_in_rounds(log, tuple({"rank": rank} for rank in (4, 3, 2, 1, 5, 6, 7, 10))).collect()
+    assert sorted(rank for rank, iterations in fits if iterations == 5) == [1, 2, 3, 4, 5, 6, 7, 10]
+    assert sorted(rank for rank, iterations in fits if iterations == 10) == [1, 2, 3, 10]
+    assert sorted(rank for rank, iterations in fits if iterations == 20) == [2, 10]
+    assert len(fits) == 14 and [t.rank for t in trials if t.best] == [10]
+    assert {t.rank: (t.hits, t.iterations) for t in trials if t.rank in (1, 2, 10)} == {1: (1, 10), 2: (6, 20), 10: (6, 20)}
+    assert [t.best for t in evaluation.select_in_rounds(log, ({"rank": 3},)).collect()] == [True]
+
+
 def test_estimated_counts_are_near_the_exact_ones(spark, tables, log):
     exact = dict(log.groupBy("url").agg(F.countDistinct("user_id")).collect())
     found = {r[0]: r[1] for r in jobs.approx_shared_times(spark, tables).collect()}
