@@ -1,9 +1,10 @@
 """Exact nearest vectors by inner product, scored from the largest impacts down.
 
-Vectors are quantised to integers. The index of a group of vectors is cut into
-segments by impact, the size of a component: the first segment holds the
-largest components of all vectors, the next those down to half that size, and
-so on. A block of queries is scored one segment at a time. After each segment,
+Vectors are quantised to integers. The index of a group of vectors has a posting
+list for every dimension: the places and values of its components, by falling
+impact, which is their size. The lists are cut into segments: the first holds
+the largest components of all vectors, the next those down to half that size,
+and so on. A block of queries is scored one segment at a time. After each segment,
 the components still to come can change a score by no more than the length of
 the query times the length of what remains of the vector. Once that proves all
 but a few vectors out of the best k, the scoring stops, and the possible
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 from sharelens.llm.distributed import materialised
 
-GROUP_ROWS = 1 << 17
-QUERY_ROWS = 512
+# Bounds on a task's memory: components of a group of vectors, and scores of a block of queries.
+GROUP_VALUES = 1 << 22
+BLOCK_SCORES = 1 << 20
 # Scoring stops once no more than so many vectors per wanted result may still be among the best.
 POSSIBLE_PER_RESULT = 8
 
@@ -47,39 +49,48 @@ def quantised(vectors: DataFrame, scale: int = 64) -> DataFrame:
 
 
 class ImpactIndex:
-    """One group of vectors, cut into segments of falling impact."""
+    """One group of vectors as posting lists, cut into segments of falling impact."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         order = np.argsort(ids)
         self.ids, self.vectors = ids[order], vectors[order]
-        size = np.abs(self.vectors)
-        self.segments, self.remaining = [], []
-        high = size.max(initial=0.0)
+        smallest, high = [], float(np.abs(vectors).max(initial=0.0))
         while high > 0:
-            low = high / 2 if high > 1 else 0.0
-            self.segments.append(np.where((size > low) & (size <= high), self.vectors, 0.0))
-            self.remaining.append(np.sqrt((np.where(size <= low, self.vectors, 0.0) ** 2).sum(axis=1)))
-            high = low
+            high = high / 2 if high > 1 else 0.0
+            smallest.append(high)
+        # Per segment: dimension, places and values of its postings.
+        self.segments: list[list[tuple[int, np.ndarray, np.ndarray]]] = [[] for _ in smallest]
+        left = np.zeros((len(smallest), len(ids)))
+        for dimension, values in enumerate(self.vectors.T):
+            impact = np.abs(values.astype(np.float64))
+            falling = np.argsort(-impact, kind="stable").astype(np.int32)
+            ends = np.searchsorted(-impact[falling], -np.array(smallest))
+            for segment, start, end in zip(self.segments, [0, *ends], ends):
+                if start < end:
+                    segment.append((dimension, falling[start:end], values[falling[start:end]]))
+            for rest, bound in zip(left, smallest):
+                rest += np.where(impact <= bound, impact, 0.0) ** 2
+        lengths = np.sqrt((self.vectors.astype(np.float64) ** 2).sum(axis=1))
+        # Length of what remains of each vector after a segment, and a little more for rounding.
+        self.remaining = np.sqrt(left) * (1 + 1e-5) + 1e-3 + 1e-12 * lengths
 
     def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query its best ``k`` vectors other than itself, as ids and scores; ties to the smaller id."""
-        scores = np.zeros((len(queries), len(self.ids)), queries.dtype)
-        length = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1)).astype(queries.dtype)
+        scores = np.zeros((len(self.ids), len(queries)), queries.dtype)
+        length = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
         own = np.searchsorted(self.ids, query_ids)
         own_rows = np.flatnonzero((own < len(self.ids)) & (self.ids[np.minimum(own, len(self.ids) - 1)] == query_ids))
-        possible = np.ones(scores.shape, bool)
+        possible = np.ones((len(queries), len(self.ids)), bool)
         possible[own_rows, own[own_rows]] = False
         reach = min(k, len(self.ids))
         for segment, remaining in zip(self.segments, self.remaining):
-            scores += queries @ segment.T
-            if not remaining.any():
-                break
-            # A little over the bound, for the rounding of the lengths.
-            slack = length[:, None] * (remaining * (1 + 1e-5) + 1e-3).astype(queries.dtype)
-            at_least = scores - slack
+            for dimension, places, values in segment:
+                scores[places] += values[:, None] * queries[:, dimension]
+            slack = length[:, None] * remaining
+            at_least = scores.T - slack
             at_least[own_rows, own[own_rows]] = -np.inf
             needed = np.partition(at_least, len(self.ids) - reach, axis=1)[:, len(self.ids) - reach]
-            possible &= scores + slack >= needed[:, None]
+            possible &= scores.T + slack >= needed[:, None]
             if possible.sum(axis=1).max() <= POSSIBLE_PER_RESULT * k:
                 break
         for query, members in zip(queries, possible):
@@ -114,7 +125,8 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     shape = index.agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("vector")).alias("width")).first()
     rows, width = shape["rows"], shape["width"] or 1
     tasks = 2 * index.sparkSession.sparkContext.defaultParallelism
-    groups = max(1, -(-rows // max(1024, min(GROUP_ROWS, -(-rows // tasks)))))
+    group_rows = max(1, min(GROUP_VALUES // width, max(1024, -(-rows // tasks))))
+    groups = max(1, -(-rows // group_rows))
 
     def matrix(vectors: pa.Array) -> np.ndarray:
         lengths = vectors.value_lengths().to_numpy()
@@ -147,8 +159,9 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 kind = _number_type(all_vectors, part)
                 if built[kind] is None:
                     built[kind] = ImpactIndex(np.concatenate(ids), all_vectors.astype(kind))
-                for i in range(0, len(part), QUERY_ROWS):
-                    yield results(built[kind], part_ids[i : i + QUERY_ROWS], part[i : i + QUERY_ROWS].astype(kind))
+                block = max(1, BLOCK_SCORES // len(all_vectors))
+                for i in range(0, len(part), block):
+                    yield results(built[kind], part_ids[i : i + block], part[i : i + block].astype(kind))
 
     def results(built: ImpactIndex, query_ids: np.ndarray, part: np.ndarray) -> pa.RecordBatch:
         found = list(built.best(query_ids, part, k))
