@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharelens.llm.components import connected_components
+from sharelens.llm.distributed import materialised
 
 # Query parameters that say where a visitor came from, not what the page shows.
 VISIT_PARAMETERS = r"(?:utm_[a-z]+|ref|fbclid|gclid)"
@@ -119,8 +120,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFr
     ruled = urls.join(fitting_rules(urls, rules), "url", "left")
     steps = aliases.select(address_of(url).alias("a"), address_of(F.col("alias")).alias("b"))
     groups = connected_components(steps, "a", "b").withColumnRenamed("node", "address")
-    grouped = ruled.join(groups, "address", "left").withColumn("component", F.coalesce("component", "address"))
-    decisions = (
+    grouped = materialised(ruled.join(groups, "address", "left").withColumn("component", F.coalesce("component", "address")))
+    decisions = materialised(  # a plain join of two tables: a group of very many aliases is split over tasks
         grouped.where("verdict is not null")
         .groupBy("component")
         .agg(F.min("verdict").alias("inherited"))  # "allow" sorts before "block"
