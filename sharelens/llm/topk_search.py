@@ -177,7 +177,7 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     both = index.select(group_of.alias("group"), F.lit(False).alias("is_query"), "vec_id", "vector").union(
         queries.select(every_group.alias("group"), F.lit(True).alias("is_query"), "vec_id", "vector")
     )
-    placed = both.repartition(groups, "group").sortWithinPartitions("group", "is_query")
+    placed = both.repartitionById(groups, "group").sortWithinPartitions("group", "is_query")
     found = placed.mapInArrow(per_partition, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
