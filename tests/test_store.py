@@ -138,3 +138,21 @@ def test_text_after_the_object_is_rejected_and_the_last_of_repeated_keys_counts(
     ingested = ingest_requests(requests.selectExpr("request_id", "timestamp'2026-01-01' AS received_at", "body"))
     assert rows_of(ingested.rejected.select("request_id", "reason")) == [(i, "malformed") for i in range(4)]
     assert [r.user_id for r in ingested.rows.collect()] == ["u"]
+
+
+def test_looking_up_a_few_users_skips_most_files(spark, store):
+    """So few documents would end up in one file; merging small partitions is off, as if they were many."""
+    mixed = F.format_string("u%05d", F.col("id") * 7919 % 4_000)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for _ in range(2):
+            with store.run() as run:
+                store.publish(spark.range(0, 4_000, 1, 8).select(mixed.alias("user_id"), F.lit("{}").alias("result_json")), run)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    asked = store.results().where(F.col("user_id").isin("u00017", "u00018"))
+    assert rows_of(asked.select("user_id")) == [("u00017",), ("u00018",)]
+    assert "PushedFilters: [In(user_id, [u00017,u00018])]" in asked._jdf.queryExecution().toString()
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{store.root}/results")
+    files = written.groupBy(F.input_file_name()).agg(F.min("user_id"), F.max("user_id")).collect()
+    assert len(files) > 4 and sum(low <= "u00018" and high >= "u00017" for _, low, high in files) == 2  # one per run
