@@ -38,8 +38,8 @@ from tiktoken import Encoding
 from sharelens.llm.distributed import materialised
 
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# No token of either kind goes on from a character into white space.
-UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+# No token of either kind goes on from a character into white space, other than a carriage return (";\r" is one token).
+UNIT = re.compile(rf"[{WHITE}]*+[^{WHITE}]++(?:\r[{WHITE}]*+[^{WHITE}]++)*(?:\r[{WHITE}]*+)?|[{WHITE}]+")
 # Where the byte-level vocabulary splits texts before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_UNITS = 500_000

@@ -96,5 +96,13 @@ def test_odd_texts_in_many_runs(spark, monkeypatch):
         assert Counter(tuple(r) for r in found.collect()) == plain_alignment(rows)
 
 
+def test_carriage_returns(spark):
+    texts = ["one;\r\ntwo {\r\n\r\n  three }\r\n", "\r", "a\r", "\r\n b\rc", "x \r y\r\r\rz", "old\rMac\rlines;\r\r", "\r\r\n \r"]
+    rows = list(enumerate(texts))
+    expected = plain_alignment(rows)
+    assert all(n_a > 0 for _, n_a, *_ in expected)
+    assert Counter(tuple(r) for r in token_alignment.align_tokens(documents(spark, rows), *PATHS).collect()) == expected
+
+
 def test_empty_table(spark):
     assert token_alignment.align_tokens(empty_documents(spark), *PATHS).isEmpty()
