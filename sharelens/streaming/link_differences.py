@@ -22,8 +22,9 @@ from pyspark.sql.types import StructType
 from sharelens.schemas import LINKS, SHARES
 from sharelens.streaming.changelog import ChangeLog
 
-WRITES = StructType(SHARES.fields).add("request_id", "long").add("pos", "integer")
-CHANGED = StructType(WRITES.fields).add("is_new", "boolean")
+# ``add`` changes the list of fields that a type was made from, so each gets its own.
+WRITES = StructType([*SHARES.fields]).add("request_id", "long").add("pos", "integer")
+CHANGED = StructType([*WRITES.fields]).add("is_new", "boolean")
 ADDED = StructType().add("url", "string").add("sharers", "long")
 
 
