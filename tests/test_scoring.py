@@ -120,3 +120,17 @@ def test_best_links_with_equal_ratings_and_lengths_of_all_kinds(min_rating, digi
         expected += [(user, col, -rating) for rating, col in sorted(allowed)[:5]]
     rows, cols, ratings = scoring._best_links(users, items, seen, 5, 64, min_rating, digits)
     assert list(zip(rows.tolist(), cols.tolist(), ratings.tolist())) == expected
+
+
+def test_grid_makes_no_python_object_per_link(spark):
+    users = spark.createDataFrame([("u1", [1.0, 0.0]), ("u2", [0.0, 1.0])], "user_id string, features array<float>")
+    links = spark.createDataFrame([("a", [1.0, 2.0]), ("b", [3.0, 1.0])], "url string, features array<float>")
+    seen = spark.createDataFrame([("u1", "a"), ("u2", "unknown")], "user_id string, url string")
+    everything = scoring.block_pairs(users, links)
+    unseen = scoring.block_pairs(users, links, seen)
+    best = scoring.block_top_k(users, links, seen, rank=2)
+    plans = [df._jdf.queryExecution().toString() for df in (everything, unseen, best)]
+    assert all("MapInPandas" not in plan for plan in plans)
+    assert sorted(map(tuple, everything.collect())) == [("u1", "a"), ("u1", "b"), ("u2", "a"), ("u2", "b")]
+    assert sorted(map(tuple, unseen.collect())) == [("u1", "b"), ("u2", "a"), ("u2", "b")]
+    assert sorted(map(tuple, best.collect())) == [("u1", "b", 3.0), ("u2", "a", 2.0), ("u2", "b", 1.0)]
