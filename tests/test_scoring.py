@@ -130,6 +130,7 @@ def test_grid_makes_no_python_object_per_link(spark):
     unseen = scoring.block_pairs(users, links, seen)
     best = scoring.block_top_k(users, links, seen, rank=2)
     plans = [df._jdf.queryExecution().toString() for df in (everything, unseen, best)]
+    assert "MapIn" not in plans[0]
     assert all("MapInPandas" not in plan for plan in plans)
     assert sorted(map(tuple, everything.collect())) == [("u1", "a"), ("u1", "b"), ("u2", "a"), ("u2", "b")]
     assert sorted(map(tuple, unseen.collect())) == [("u1", "b"), ("u2", "a"), ("u2", "b")]
