@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sharelens import jobs
 from sharelens.config import RecommenderConfig
 from sharelens.functions.results_json import render_results
-from sharelens.operators.model import train_factors
+from sharelens.operators.model import number_ratings, train_factors
 from sharelens.operators.shares import current_shares, implicit_ratings
 from sharelens.plans import evaluation
 from sharelens.plans.recommend import recommend_with_factors
@@ -148,3 +148,16 @@ def test_estimated_counts_are_near_the_exact_ones(spark, tables, log):
     totals = dict(jobs.approx_distinct_totals(spark, tables).collect())
     counts = {"users": log.select("user_id"), "urls": log.select("url"), "pairs": log.select("user_id", "url")}
     assert totals == pytest.approx({name: rows.distinct().count() for name, rows in counts.items()}, rel=0.1)
+
+
+def test_settings_share_the_numbered_ratings(spark, monkeypatch):
+    numbered = []
+
+    def number(ratings):
+        numbered.append(number_ratings(ratings))
+        return numbered[-1]
+
+    monkeypatch.setattr(evaluation, "number_ratings", number)
+    log = spark.createDataFrame([(f"u{i % 4}", f"l{i % 5}", "t", i, i, 0) for i in range(20)], SHARE_LOG)
+    trials = evaluation.select_model(log, ({"rank": 1}, {"rank": 2}), RecommenderConfig(max_iter=1)).collect()
+    assert len(numbered) == 1 and [(t.rank, t.users) for t in trials] == [(1, 4), (2, 4)]
