@@ -135,3 +135,38 @@ def test_grid_makes_no_python_object_per_link(spark):
     assert sorted(map(tuple, everything.collect())) == [("u1", "a"), ("u1", "b"), ("u2", "a"), ("u2", "b")]
     assert sorted(map(tuple, unseen.collect())) == [("u1", "b"), ("u2", "a"), ("u2", "b")]
     assert sorted(map(tuple, best.collect())) == [("u1", "b", 3.0), ("u2", "a", 2.0), ("u2", "b", 1.0)]
+
+
+def test_search_hands_on_only_the_best_links_of_each_user(spark, factors):
+    users, links, seen = factors
+    top = scoring.block_top_k(*frames(spark, users, links, seen), SMALL_BLOCKS)
+    assert top.groupBy("user_id").count().where(f"count > {SMALL_BLOCKS.top_k}").isEmpty()
+
+
+def test_tasks_read_links_in_small_groups_that_hold_each_link_once(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(5000, 3))
+    links = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "link long, features array<double>")
+    groups = scoring.link_cells(links, vectors[:10]).collect()
+    assert max(len(group.links) for group in groups) <= scoring.GROUP_LINKS
+    assert sorted(link for group in groups for link in group.links) == list(range(5000))
+    for group in groups:
+        assert np.array_equal(np.reshape(group.vectors, (-1, 3)), vectors[group.links])
+
+
+def test_most_cells_of_alike_links_are_left_out():
+    rng = np.random.default_rng(6)
+    items = rng.normal(size=(20_000, 3))
+    items /= np.linalg.norm(items, axis=1)[:, None]
+    best = scoring._BestLinks(items[:50], (np.arange(50), np.arange(50)), 20, None, None, 1 << 16)
+    order, scored = scoring._alike(items), []
+    multiply = scoring._products
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scoring, "_products", lambda a, b: scored.append(len(a) * len(b)) or multiply(a, b))
+        best.expect(order[::20], items[order[::20]])
+        for start in range(0, len(order), scoring.GROUP_LINKS):
+            best.add(order[start : start + scoring.GROUP_LINKS], items[order[start : start + scoring.GROUP_LINKS]])
+    assert sum(scored) < 50 * 20_000 / 4
+    scores = items[:50] @ items.T
+    scores[np.arange(50), np.arange(50)] = -2
+    assert np.allclose(best.ratings, -np.sort(-scores, axis=1)[:, :20])
