@@ -33,3 +33,12 @@ def test_links_of_several_blocks(spark):
     expected = sorted((user, url) for user, them in shared.items() for url in set(urls) - set(them))
     assert expanded(candidate_bits.compact_candidates(seen, numbers), numbers) == expected
     assert candidate_bits.compact_candidates(seen.limit(0), numbers.limit(0)).isEmpty()
+
+
+def test_bits_are_neither_sorted_nor_shuffled(spark):
+    seen = spark.createDataFrame([("u", "a"), ("v", "b")], "user_id string, url string")
+    numbers = spark.createDataFrame([("a", 0), ("b", 1)], "url string, iid int")
+    rows = candidate_bits.compact_candidates(seen, numbers)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("MapInArrow") and "bitmap" not in plan
+    assert sorted(map(tuple, rows.collect())) == [("u", 0, 1, b"\x02" + bytes(4095)), ("v", 0, 1, b"\x01" + bytes(4095))]
