@@ -170,3 +170,21 @@ def test_most_cells_of_alike_links_are_left_out():
     scores = items[:50] @ items.T
     scores[np.arange(50), np.arange(50)] = -2
     assert np.allclose(best.ratings, -np.sort(-scores, axis=1)[:, :20])
+
+
+@pytest.mark.parametrize("size", [1e-15, 1.0, 1e15])
+def test_links_are_ruled_out_in_single_precision_but_compared_in_double(size):
+    rng = np.random.default_rng(7)
+    # Groups of links so alike that single precision cannot tell them apart.
+    items = size * (np.repeat(rng.normal(size=(300, 4)), 10, axis=0) + 1e-10 * rng.normal(size=(3000, 4)))
+    users = rng.normal(size=(30, 4))
+    kinds, multiply = set(), scoring._products
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scoring, "_products", lambda a, b: kinds.add((a.dtype.name, b.dtype.name)) or multiply(a, b))
+        best = scoring._BestLinks(users, (np.arange(30), np.arange(30)), 15, 0.0, None, 1 << 16)
+        for start in range(0, 3000, 1000):
+            best.add(np.arange(start, start + 1000), items[start : start + 1000])
+    assert kinds == {("float32", "float32")}
+    scores = users @ items.T
+    scores[np.arange(30), np.arange(30)] = -np.inf
+    assert np.array_equal(best.links, np.argsort(-scores, axis=1)[:, :15])
