@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharelens.session import checkpoint_root
+from sharelens.session import checkpoint_root, computed_once
 
 OFFSET_BUCKETS = 1024
 
@@ -13,7 +13,7 @@ OFFSET_BUCKETS = 1024
 def materialised(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and read it from there."""
     checkpoint_root(df.sparkSession)  # fail early without a shared folder
-    return df.checkpoint(eager=True)
+    return computed_once(df)
 
 
 def with_offsets(

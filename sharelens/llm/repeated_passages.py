@@ -2,8 +2,7 @@
 
 A byte goes when it lies in a string of ``length`` bytes that also starts
 earlier: in a document before, or further up in the same one. Such strings are
-found by sorting suffixes. Suffixes are compared by hashes of their prefixes: a
-binary search finds how far two of them agree, and the next byte decides.
+found by sorting suffixes: those that start alike become neighbours.
 
 Not every suffix needs sorting. Each string of ``length`` bytes is represented by its
 anchor, the place in it where a short piece has the smallest hash. Equal strings
@@ -62,7 +61,7 @@ def _anchors_of_part(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndar
     pieces *= np.uint64(0xD6E8FEB86659FD93)
     pieces ^= pieces >> np.uint64(32)
     # The smallest hash wins, and of equal ones the first.
-    bits = np.uint64(len(pieces).bit_length())
+    bits = np.uint64((SCANNED_BYTES + 256).bit_length())
     smallest = pieces >> bits << bits | np.arange(len(pieces), dtype=np.uint64)
     span, width = 1, length - PIECE + 1
     while span < width:
@@ -92,53 +91,34 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return places[new], pieces[new], np.append(starts[new], n)
 
 
-def agreement(hashes: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """How many first bytes the rows ``one`` and ``other`` share, by binary search in their prefix hashes."""
-    low, high = np.zeros(len(one), np.int64), np.full(len(one), hashes.shape[1] - 1)
-    for _ in range((hashes.shape[1] - 1).bit_length()):
-        middle = (low + high + 1) >> 1
-        same = hashes[one, middle] == hashes[other, middle]
-        low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-    return low
-
-
-def _comes_before(data: np.ndarray, hashes: np.ndarray, one: np.ndarray, other: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
-    shared = agreement(hashes, one, other)
-    at = np.minimum(shared, data.shape[1] - 1)
-    return np.where(shared == data.shape[1], or_equal, data[one, at] < data[other, at])
-
-
-def sort_suffixes(data: np.ndarray, base: int = BASE) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the rows of ``data``, and how many bytes each row in that order shares with the one before.
-
-    A merge sort, in which every element finds its place in the run beside its
-    own by binary search. Sorted neighbours are compared byte by byte at the end:
-    if two different prefixes had one hash, everything is sorted anew with other hashes.
-    """
-    n = len(data)
-    hashes, order, width = prefix_hashes(data, base), np.arange(n), 1
-    own = np.arange(n)
-    while width < n:
-        block = own // (2 * width) * (2 * width)
-        right = own - block >= width
-        beside = np.where(right, block, np.minimum(block + width, n))
-        low, high = np.zeros(n, np.int64), np.where(right, width, np.clip(n - block - width, 0, width))
-        for _ in range(width.bit_length()):
-            open_ = low < high
-            middle = (low + high) >> 1
-            other = order[np.minimum(beside + middle, n - 1)]
-            before = _comes_before(data, hashes, other, order, right) & open_
-            low, high = np.where(before, middle + 1, low), np.where(open_ & ~before, middle, high)
-        merged = np.empty(n, np.int64)
-        merged[own - np.where(right, width, 0) + low] = order
-        order, width = merged, 2 * width
+def anchors_of_all(texts: list[bytes], length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """:func:`anchors` of every text. Short texts are scanned together, which takes far fewer steps."""
+    first = 0
+    while first < len(texts):
+        last, size = first + 1, len(texts[first])
+        while last < len(texts) and size + len(texts[last]) <= SCANNED_BYTES:
+            size, last = size + len(texts[last]), last + 1
+        if last == first + 1 or size < length:
+            yield from (anchors(text, length) for text in texts[first:last])
+        else:
+            at, piece = _anchors_of_part(np.frombuffer(b"".join(texts[first:last]), np.uint8), length)
+            start = 0
+            for text in texts[first:last]:
+                # Strings that reach into the next text are left out.
+                n = max(0, len(text) - length + 1)
+                own = at[start : start + n]
+                new = np.flatnonzero(np.diff(own, prepend=-1))
+                yield own[new] - start, piece[start + new], np.append(new, n)
+                start += len(text)
+        first = last
+
+
+def sort_suffixes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the rows of ``data``, and how many bytes each row in that order shares with the one before."""
+    order = np.argsort(np.ascontiguousarray(data).view(f"S{data.shape[1]}").ravel(), kind="stable")
     differ = data[order[1:]] != data[order[:-1]]
     shared = np.where(differ.any(axis=1), differ.argmax(axis=1), data.shape[1])
-    at = np.minimum(shared, data.shape[1] - 1)[:, None]
-    rising = np.take_along_axis(data[order[1:]], at, 1) >= np.take_along_axis(data[order[:-1]], at, 1)
-    if not rising.all():
-        return sort_suffixes(data, base * BASE & _WORD)
-    return order, np.concatenate([np.zeros(min(n, 1), np.int64), shared])
+    return order, np.concatenate([np.zeros(min(len(data), 1), np.int64), shared])
 
 
 def _alike(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,8 +177,8 @@ def _anchor_hashes(texts: DataFrame, length: int) -> DataFrame:
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             columns = []
-            for place, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                pieces, n = np.unique(anchors(text.as_buffer().to_pybytes(), length)[1], return_counts=True)
+            for place, (_, found, _) in zip(batch.column(0).to_pylist(), anchors_of_all(batch.column(1).to_pylist(), length)):
+                pieces, n = np.unique(found, return_counts=True)
                 columns.append((pieces, np.full(len(pieces), place), n.astype(np.int32)))
             if columns:
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*columns)], schema=schema)
@@ -225,10 +205,10 @@ def _surroundings(texts: DataFrame, length: int) -> DataFrame:
             first.clear()
             return _table(rows, schema)
 
-        for batch in batches:
-            for place, tie, pieces, common, text in zip(*(batch.column(i).to_pylist() for i in range(4)), batch.column(4)):
-                data, single = text.as_buffer().to_pybytes(), set(common)
-                at, found, starts = anchors(data, length)
+        for batch in _slices(batches):
+            columns = [column.to_pylist() for column in batch.columns]
+            for place, tie, pieces, common, data, (at, found, starts) in zip(*columns, anchors_of_all(columns[4], length)):
+                single = set(common)
                 for i in np.flatnonzero(np.isin(found, pieces)).tolist():
                     piece, anchor, start, end = int(found[i]), int(at[i]), int(starts[i]), int(starts[i + 1])
                     if piece in single:
@@ -315,30 +295,31 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, common: int = 1
         )
     )
     around = _surroundings(long_enough.join(listed.where("size(pieces) > 0"), ["place", "digest"]), length)
-    kept = _first_strings(around, length).groupBy("place", "tie").agg(F.collect_list(F.struct("anchor", "kept")).alias("kept"))
+    # Computed by itself, so that the shuffled texts are gone before they are shuffled once more.
+    kept = materialised(_first_strings(around, length).groupBy("place", "tie").agg(F.collect_list(F.struct("anchor", "kept")).alias("kept")))
     plan = listed.join(kept, ["place", "tie"], "left").select("place", "digest", "pieces", "kept", F.lit(True).alias("original"))
     schema = pa.schema([("doc_id", pa.int64()), ("text", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            rows = []
-            for doc_id, original, pieces, kept, text in zip(*(batch.column(i).to_pylist() for i in range(4)), batch.column(4)):
-                data = text.as_buffer().to_pybytes()
+            rows, columns = [], [column.to_pylist() for column in batch.columns]
+            searched = [data if original and pieces else b"" for _, original, pieces, _, data in zip(*columns)]
+            for doc_id, original, pieces, kept, data, around in zip(*columns, anchors_of_all(searched, length)):
                 if len(data) < length or original and not pieces:
                     rows.append((doc_id, data, len(data), 0, 0))
                 elif not original:
                     rows.append((doc_id, b"", len(data), len(data), 1))
                 else:
-                    rows.append((doc_id, *_without_repeats(data, pieces, kept or [], length)))
+                    rows.append((doc_id, *_without_repeats(data, around, pieces, kept or [], length)))
             yield _table(rows, schema)
 
     joined = texts.join(plan, ["place", "digest"], "left").select("doc_id", "original", "pieces", "kept", "text")
     return joined.mapInArrow(per_task, "doc_id long, text binary, n_bytes long, n_removed long, n_spans long")
 
 
-def _without_repeats(data: bytes, pieces: list[int], kept: list[dict], length: int) -> tuple[bytes, int, int, int]:
+def _without_repeats(data: bytes, around: tuple[np.ndarray, np.ndarray, np.ndarray], pieces: list[int], kept: list[dict], length: int) -> tuple[bytes, int, int, int]:
     """What is left of a text, its size, and how many bytes and stretches were removed."""
-    _, found, starts = anchors(data, length)
+    _, found, starts = around
     repeats = np.repeat(np.isin(found, pieces), np.diff(starts))
     if kept:
         at, bits = (np.array([entry[name] for entry in kept], np.int64) for name in ("anchor", "kept"))

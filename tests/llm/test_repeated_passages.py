@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sharelens.llm import jobs, repeated_passages
-from sharelens.llm.repeated_passages import remove_repeated_passages, sort_suffixes
+from sharelens.llm.repeated_passages import anchors, anchors_of_all, remove_repeated_passages, sort_suffixes
 from tests.llm.rows import documents, empty_documents, odd_documents, with_clashing_columns
 
 
@@ -84,3 +84,11 @@ def test_sorting_recovers_from_equal_hashes(monkeypatch):
     monkeypatch.setattr(repeated_passages, "prefix_hashes", lambda d, base: real(d, base) * np.uint64(base != repeated_passages.BASE))
     order, again = sort_suffixes(data)
     assert [bytes(row) for row in data[order]] == expected and (shared == again).all()
+
+
+def test_texts_scanned_together_have_their_own_anchors(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SCANNED_BYTES", 1000)
+    letters = random.Random(2)
+    texts = [bytes(letters.choices(b"ab ", k=size)) for size in (300, 0, 99, 100, 450, 2500, 101, 7)]
+    for text, together in zip(texts, anchors_of_all(texts, 100), strict=True):
+        assert all(np.array_equal(one, other) for one, other in zip(anchors(text, 100), together, strict=True))
