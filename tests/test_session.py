@@ -7,6 +7,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from sharelens.config import RecommenderConfig
+from sharelens.plans.evaluation import select_model
 from sharelens.session import FREE_SHUFFLES_KEY, computed_once
 
 
@@ -15,12 +17,28 @@ def shuffle_files(spark) -> set[Path]:
     return {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
 
 
+def left_over(spark, before: set[Path], allowed: int = 0) -> set[Path]:
+    """Shuffle files newer than ``before``, once Spark has had time to remove them in the background."""
+    waited_until = time.monotonic() + 10
+    while len(shuffle_files(spark) - before) > allowed and time.monotonic() < waited_until:
+        time.sleep(0.1)
+    return shuffle_files(spark) - before
+
+
 def test_a_computed_step_frees_its_shuffle_files(spark):
     before, setting = shuffle_files(spark), spark.conf.get(FREE_SHUFFLES_KEY)
     counts = computed_once(spark.range(1000).groupBy((F.col("id") % 10).alias("digit")).count())
-    waited_until = time.monotonic() + 10  # Spark removes files in the background
-    while shuffle_files(spark) - before and time.monotonic() < waited_until:
-        time.sleep(0.1)
-    assert not shuffle_files(spark) - before
+    assert not left_over(spark, before)
     assert spark.conf.get(FREE_SHUFFLES_KEY) == setting
     assert {row["count"] for row in counts.collect()} == {100}
+
+
+def test_tried_models_free_their_shuffle_files(spark):
+    # Made-up shares.
+    rows = [(f"u{i % 7}", f"https://a.example/{i % 5}", "t", i, i, 0) for i in range(35)]
+    log = spark.createDataFrame(rows, "user_id string, url string, title string, shared_at bigint, request_id bigint, pos int")
+    before = shuffle_files(spark)
+    trials = select_model(log, ({"rank": 2}, {"rank": 3}), RecommenderConfig(max_iter=3, als_blocks=2))
+    assert trials.count() == 2
+    # The ratings and the last counts may still be in use; a fit alone leaves more than this.
+    assert len(left_over(spark, before, 8)) <= 8
